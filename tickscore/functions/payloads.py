@@ -43,33 +43,42 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & looks_like_object(text), F.lit(False))
 
 
-def _guarded(text: Column, schema: str) -> Column:
-    return F.when(looks_like_object(text), F.from_json(text, schema))
+def parse_reading_json(text: Column) -> Column:
+    """The reading payload as one struct column (NULL when the text is not one JSON object).
 
+    Project this once and take the fields from it with ``reading_fields``:
+    the parser then runs once per message.
+    """
+    return F.when(looks_like_object(text), F.from_json(text, READING_PAYLOAD_SCHEMA))
 
-def decode_reading(text: Column) -> dict[str, Column]:
-    """Typed reading fields from JSON text.
+
+def reading_fields(parsed: Column) -> dict[str, Column]:
+    """Typed reading fields from a parsed reading struct.
 
     Field names are case-sensitive; a field that is missing, JSON null or of
     another JSON type (quoted number, fraction, out-of-range integer) is NULL.
-    Text that is not one JSON object gives NULL for all three.
     """
-    parsed = _guarded(text, READING_PAYLOAD_SCHEMA)
     raw_strategy = parsed.getField("strategy")
     strategy = F.when(
         F.schema_of_variant(raw_strategy) == "STRING",
         F.variant_get(raw_strategy, "$", "string"),
     )
-    return {
-        "strategy": strategy,
-        "value": parsed.getField("value"),
-        "ts": parsed.getField("ts"),
-    }
+    return {"strategy": strategy, "value": parsed.getField("value"), "ts": parsed.getField("ts")}
+
+
+def decode_reading(text: Column) -> dict[str, Column]:
+    """Typed reading fields straight from JSON text (for single-use expressions)."""
+    return reading_fields(parse_reading_json(text))
+
+
+def parse_score_json(text: Column) -> Column:
+    """The score payload as one struct column (NULL when the text is not one JSON object)."""
+    return F.when(looks_like_object(text), F.from_json(text, SCORE_PAYLOAD_SCHEMA))
 
 
 def decode_score(text: Column) -> dict[str, Column]:
     """Typed score fields (``result``, ``ts``) from JSON text, NULL when absent or mistyped."""
-    parsed = _guarded(text, SCORE_PAYLOAD_SCHEMA)
+    parsed = parse_score_json(text)
     return {"result": parsed.getField("result"), "ts": parsed.getField("ts")}
 
 

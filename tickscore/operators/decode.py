@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscore.functions.payloads import decode_reading, decode_score, utf8_text
+from tickscore.functions.payloads import parse_reading_json, parse_score_json, reading_fields, utf8_text
 from tickscore.functions.times import millis_to_time
 from tickscore.sources.logs import one_per_message
 
@@ -20,17 +20,21 @@ SCORE_COLUMNS = ("topic", "partition", "offset", "broker_time", "key", "result",
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Every message as a reading: coordinates, broker time, key text and payload fields.
 
-    Copies are not removed here (see ``parse_readings``), so this also works
-    on a stream without state.
+    The payload is parsed once into a struct column, and the typed fields are
+    taken from it in a second projection.  Copies are not removed here (see
+    ``parse_readings``), so this also works on a stream without state.
     """
-    text = utf8_text("value")
-    fields = decode_reading(text)
-    return messages.select(
+    parsed = messages.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         utf8_text("key").alias("key"),
+        parse_reading_json(utf8_text("value")).alias("_payload"),
+    )
+    fields = reading_fields(F.col("_payload"))
+    return parsed.select(
+        "topic", "partition", "offset", "broker_time", "key",
         fields["strategy"].alias("strategy"),
         fields["value"].alias("value"),
         fields["ts"].alias("ts"),
@@ -39,15 +43,18 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Every message as a score: coordinates, broker time, key text, result and ts."""
-    fields = decode_score(utf8_text("value"))
-    return messages.select(
+    parsed = messages.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         utf8_text("key").alias("key"),
-        fields["result"].alias("result"),
-        fields["ts"].alias("ts"),
+        parse_score_json(utf8_text("value")).alias("_payload"),
+    )
+    return parsed.select(
+        "topic", "partition", "offset", "broker_time", "key",
+        F.col("_payload.result").alias("result"),
+        F.col("_payload.ts").alias("ts"),
     ).withColumn("event_time", millis_to_time(F.col("ts")))
 
 

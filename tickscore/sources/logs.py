@@ -33,8 +33,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small file with one row group
+    is read - and its JSON parsed - by a single task.  When the scan has fewer
+    partitions than the default parallelism, rows are dealt round-robin to
+    that many partitions.  Large inputs have many splits and are left as
+    they are, so this never reshuffles a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    return spread_small_scan(spark.read.parquet(table_path(base, name)))
 
 
 def read_reading_log(spark: SparkSession, base: str) -> DataFrame:
