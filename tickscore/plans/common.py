@@ -37,20 +37,21 @@ def scored_readings(
     ``result``.  Copies are removed last, on the narrow decoded rows.
     """
     messages = select_input_topics(read_reading_log(spark, base), strategies)
-    kept = keep_strategies(decode_readings(messages), strategies)
-    return with_score(one_per_message(kept))
+    # Filters on decoded fields go after the de-duplication aggregate: below it,
+    # Catalyst would push them into the scan and parse every payload twice.
+    return with_score(keep_strategies(one_per_message(decode_readings(messages)), strategies))
 
 
 def c_scores(spark: SparkSession, base: str) -> DataFrame:
     """Published C scores (topic C_output), one per message, with key and event time set."""
     scores = decode_scores(read_score_log(spark, base).where(F.col("topic") == "C_output"))
-    return one_per_message(scores.where(F.col("key").isNotNull() & F.col("event_time").isNotNull()))
+    return one_per_message(scores.where(F.col("key").isNotNull())).where(F.col("event_time").isNotNull())
 
 
 def d_readings(spark: SparkSession, base: str) -> DataFrame:
     """Raw D readings (topic D_input, any payload strategy), one per message, key and event time set."""
     readings = decode_readings(read_reading_log(spark, base).where(F.col("topic") == "D_input"))
-    return one_per_message(readings.where(F.col("key").isNotNull() & F.col("event_time").isNotNull()))
+    return one_per_message(readings.where(F.col("key").isNotNull())).where(F.col("event_time").isNotNull())
 
 
 def materialize(df: DataFrame, folder: str, partition_by: Iterable[str] = ()) -> DataFrame:

@@ -80,7 +80,7 @@ def correlate_scored_with_raw(
         F.col("ts").alias("c_ms"),
     )
     raw = decode_readings(read_reading_log(spark, base).where(F.col("topic") == input_topic(right)))
-    raw = one_per_message(raw.where(F.col("key").isNotNull() & F.col("event_time").isNotNull()))
+    raw = one_per_message(raw.where(F.col("key").isNotNull())).where(F.col("event_time").isNotNull())
     r_side = raw.select(
         "key",
         F.col("partition").alias("r_partition"),

@@ -98,9 +98,11 @@ def strategy_topic_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Reading messages whose payload strategy differs from the label in their ``<L>_input`` topic name."""
     raw = read_reading_log(spark, base).where(F.col("topic").endswith("_input"))
     expected = F.expr("substring(topic, 1, length(topic) - 6)")
-    readings = decode_readings(raw).withColumn("expected", expected)
-    mismatched = readings.where(F.col("strategy").isNull() | (F.col("strategy") != F.col("expected")))
-    return one_per_message(mismatched.select("topic", "partition", "offset", "expected", "strategy"))
+    readings = one_per_message(decode_readings(raw).select("topic", "partition", "offset", "strategy"))
+    mismatched = readings.withColumn("expected", expected).where(
+        F.col("strategy").isNull() | (F.col("strategy") != F.col("expected"))
+    )
+    return mismatched.select("topic", "partition", "offset", "expected", "strategy")
 
 
 # --- payload and key forms ----------------------------------------------------------------------
@@ -299,9 +301,8 @@ def late_readings_by_arrival(
     topics = [f"{s}_input" for s in ("A", "B", "C", "D")]
     readings = one_per_message(
         decode_readings(read_reading_log(spark, base).where(F.col("topic").isin(topics)))
-        .where(F.col("event_time").isNotNull())
         .select("topic", "partition", "offset", "broker_time", "event_time")
-    )
+    ).where(F.col("event_time").isNotNull())
     blocked = readings.withColumn("block", floor_div(time_to_millis(F.col("broker_time")), block_ms))
     inside = Window.partitionBy("topic", "block").orderBy("broker_time", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1

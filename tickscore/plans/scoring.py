@@ -53,8 +53,8 @@ def score_reading_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_strategies(spark: SparkSession, base: str, strategies: Iterable[str] | str | None = ("A", "B")) -> DataFrame:
     """Decoded readings of any topic whose payload strategy is one of the requested labels."""
-    readings = keep_strategies(decode_readings(read_reading_log(spark, base)), strategies)
-    return one_per_message(readings).select("topic", "partition", "offset", "key", "strategy", "value", "ts")
+    readings = one_per_message(decode_readings(read_reading_log(spark, base)))
+    return keep_strategies(readings, strategies).select("topic", "partition", "offset", "key", "strategy", "value", "ts")
 
 
 def select_strategy_topics(spark: SparkSession, base: str, strategies: Iterable[str] | str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def run_scoring(
         .where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0).cast("long")))
         .drop("resume_offset")
     )
-    decoded = one_per_message(keep_strategies(decode_readings(unread), labels))
+    decoded = keep_strategies(one_per_message(decode_readings(unread)), labels)
     published = _publish(spark, route_scores(with_score(decoded)), folder)
 
     read_positions = one_per_message(unread.select("topic", "partition", "offset"))

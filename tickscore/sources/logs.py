@@ -70,9 +70,16 @@ def read_all_messages(spark: SparkSession, base: str) -> DataFrame:
 def one_per_message(df: DataFrame) -> DataFrame:
     """Keep one row per coordinates.
 
-    Copies are identical, so any row may stand.  Call this after projecting
-    to the columns a job needs: the shuffle then carries narrow decoded rows,
-    not raw payloads.  The key is (topic, partition, offset), nearly unique,
-    so the shuffle has no hot key.
+    Rows sharing coordinates are identical copies, and every column a job
+    derives from a row is a function of that row, so removing whole-row
+    duplicates removes exactly the copies.  ``distinct`` runs as a hash
+    aggregate with map-side partial de-duplication (``dropDuplicates`` on the
+    coordinates would need a sort-based aggregate for its string columns).
+    Call this after projecting to the columns a job needs: the shuffle then
+    carries narrow decoded rows, not raw payloads.  The coordinates are in
+    every row, so rows spread evenly and there is no hot key.
     """
-    return df.dropDuplicates(list(COORDINATES))
+    missing = [c for c in COORDINATES if c not in df.columns]
+    if missing:
+        raise ValueError(f"message coordinates missing: {missing}")
+    return df.distinct()
