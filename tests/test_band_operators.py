@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickscore.operators.bandjoin import band_anti_join, band_join, latest_preceding
 from tickscore.operators.offsets import offset_gaps
+from tickscore.operators.windows import prior_maximum, trailing_totals
 
 T0 = 1704067200000
 MIN = 60_000
@@ -109,3 +110,30 @@ def test_offset_gaps_across_blocks(spark):
     uniq = sorted(set(present))
     want = [(0, a + 1, b - 1, b - a - 1) for a, b in zip(uniq, uniq[1:]) if b > a + 1]
     assert got == want
+
+
+def test_trailing_totals_with_small_blocks(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot", "hot", "k1", "k2"]), T0 + rng.randint(0, 30) * 20_000,
+             rng.choice([None, rng.randint(-5, 50)]), i) for i in range(250)]
+    df = spark.createDataFrame(rows, "key STRING, ms BIGINT, v INT, id INT")
+    for window, block in [(60_000, 60_000), (60_000, 150_000), (100_000, 10**9)]:
+        got = {r.id: (r.window_rows, r.window_sum)
+               for r in trailing_totals(df, ["key"], "ms", "v", window, block).collect()}
+        for k, t, _, i in rows:
+            inside = [v for k2, t2, v, _ in rows if k2 == k and t - window <= t2 <= t]
+            values = [v for v in inside if v is not None]
+            assert got[i] == (len(inside), sum(values) if values else None)
+
+
+def test_prior_maximum_with_small_blocks(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["a", "b"]), T0 + rng.randint(0, 40) * 7_000, rng.randint(0, 3), i,
+             T0 + rng.randint(-10**6, 10**6)) for i in range(200)]
+    df = (spark.createDataFrame(rows, "g STRING, arrive BIGINT, p INT, o INT, ev BIGINT")
+          .withColumn("arrive_t", F.timestamp_millis("arrive")).withColumn("ev_t", F.timestamp_millis("ev")))
+    got = {r.o: r.prior_max for r in prior_maximum(df, "g", ["arrive_t", "p", "o"], "arrive_t", "ev_t", 30_000)
+           .select("o", F.unix_millis("prior_max").alias("prior_max")).collect()}
+    for g, t, p, o, _ in rows:
+        earlier = [ev for g2, t2, p2, o2, ev in rows if g2 == g and (t2, p2, o2) < (t, p, o)]
+        assert got[o] == (max(earlier) if earlier else None)

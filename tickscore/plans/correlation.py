@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickscore.functions.names import PAIR_TOPIC, input_topic, normalize_strategies
 from tickscore.functions.payloads import score_json
 from tickscore.functions.scoring import tiered_score
-from tickscore.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, utc_date_of_millis
+from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date_of_millis
 from tickscore.operators.bandjoin import DEFAULT_BAND_MS, band_anti_join, latest_preceding
 from tickscore.operators.decode import decode_readings
 from tickscore.operators.pairs import PAIR_COLUMNS, pair_messages, pair_sides

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscore.functions.payloads import utf8_text
-from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, floor_time, time_to_millis
+from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_time, time_to_millis
 from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.offsets import (
     latest_commits,
@@ -15,6 +15,7 @@ from tickscore.operators.offsets import (
     regressions,
 )
 from tickscore.operators.quality import key_class, payload_fields, validation_reason
+from tickscore.operators.windows import prior_maximum
 from tickscore.plans.common import materialize, sized_broadcast
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
@@ -303,17 +304,8 @@ def late_readings_by_arrival(
         decode_readings(read_reading_log(spark, base).where(F.col("topic").isin(topics)))
         .select("topic", "partition", "offset", "broker_time", "event_time")
     ).where(F.col("event_time").isNotNull())
-    blocked = readings.withColumn("block", floor_div(time_to_millis(F.col("broker_time")), block_ms))
-    inside = Window.partitionBy("topic", "block").orderBy("broker_time", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_inner = blocked.withColumn("inner_max", F.max("event_time").over(inside))
-    per_block = blocked.groupBy("topic", "block").agg(F.max("event_time").alias("block_max"))
-    earlier = Window.partitionBy("topic").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.withColumn("carry_max", F.max("block_max").over(earlier)).select("topic", "block", "carry_max")
-    seen = with_inner.join(carried, ["topic", "block"], "left").withColumn(
-        "seen_max", F.greatest("inner_max", "carry_max")
-    )
+    seen = prior_maximum(readings, "topic", ["broker_time", "partition", "offset"], "broker_time", "event_time",
+                         block_ms).withColumnRenamed("prior_max", "seen_max")
     behind = time_to_millis(F.col("seen_max")) - time_to_millis(F.col("event_time"))
     late = seen.where(F.col("seen_max").isNotNull() & (behind >= delay_ms))
     return late.select("topic", "partition", "offset", "event_time", "seen_max", behind.alias("behind_ms"))

@@ -121,8 +121,8 @@ def run_scoring(
     decoded = keep_strategies(one_per_message(decode_readings(unread)), labels)
     published = _publish(spark, route_scores(with_score(decoded)), folder)
 
-    read_positions = one_per_message(unread.select("topic", "partition", "offset"))
-    next_commits(read_positions, query).write.mode("append").parquet(progress)
+    # A maximum ignores copies, so the end offsets need no de-duplication.
+    next_commits(unread.select("topic", "partition", "offset"), query).write.mode("append").parquet(progress)
     return published
 
 

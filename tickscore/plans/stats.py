@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date
+from tickscore.operators.windows import trailing_totals
 from tickscore.plans.common import materialize, scored_readings
 from tickscore.session import new_run_folder
 
@@ -127,33 +128,21 @@ def rolling_key_score(
 ) -> DataFrame:
     """For each scored reading, the count and total score of its key and strategy over [ts - window, ts].
 
-    A range window partitioned by key alone would put a hot key in one task.
-    Readings are cut into event-time blocks; each block also receives, as
-    context, the readings of the previous block that fall within ``window_ms``
-    of its start.  Windows run per (key, strategy, block) and context rows are
-    dropped afterwards.  Ties at the same ts are all inside each other's window.
+    Computed per (key, strategy, event-time block) with the previous block's
+    tail as context (``operators.windows.trailing_totals``), so a hot key is
+    spread over its blocks instead of landing in one task.
     """
     scored = _scored(spark, base).where(F.col("key").isNotNull() & F.col("ts").isNotNull()).select(
         "topic", "partition", "offset", "key", "strategy", "ts", "result"
     )
-    block = floor_div(F.col("ts"), block_ms)
-    own = scored.withColumn("block", block).withColumn("context", F.lit(False))
-    spill = (
-        scored.withColumn("block", block + 1)
-        .where(F.col("ts") >= F.col("block") * block_ms - window_ms)
-        .withColumn("context", F.lit(True))
-    )
-    w = Window.partitionBy("key", "strategy", "block").orderBy("ts").rangeBetween(-window_ms, 0)
-    rolled = own.unionByName(spill).select(
-        "*",
-        F.count(F.lit(1)).over(w).alias("window_readings"),
-        F.sum("result").over(w).cast("long").alias("window_sum"),
-    )
-    return rolled.where(~F.col("context")).select(
+    rolled = trailing_totals(scored, ["key", "strategy"], "ts", "result", window_ms, block_ms)
+    return rolled.select(
         F.col("topic").alias("src_topic"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
-        "key", "strategy", "ts", "window_readings", "window_sum",
+        "key", "strategy", "ts",
+        F.col("window_rows").alias("window_readings"),
+        "window_sum",
     )
 
 
