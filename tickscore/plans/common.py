@@ -10,12 +10,25 @@ from pyspark.sql import functions as F
 from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.routing import keep_strategies, select_input_topics, with_score
 from tickscore.sources.logs import one_per_message, read_reading_log, read_score_log
+from tickscore.session import work_root
 from tickscore.sources.sinks import write_topics
 
 # A side is broadcast only when a count shows it has at most this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it, for a plan that reads it twice.
+
+    Without this, two branches consuming one decoded DataFrame would each scan
+    and parse the log again (column pruning makes their subtrees differ, so
+    Spark cannot reuse the exchange).  The checkpoint also cuts the lineage:
+    after an executor loss, work restarts from the written rows.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``limit`` rows, else ``df`` unchanged.
 

@@ -16,7 +16,7 @@ from tickscore.operators.offsets import (
 )
 from tickscore.operators.quality import key_class, payload_fields, validation_reason
 from tickscore.operators.windows import prior_maximum
-from tickscore.plans.common import materialize, sized_broadcast
+from tickscore.plans.common import materialize, shared, sized_broadcast
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
     CATALOG_TABLE,
@@ -134,7 +134,7 @@ def key_skew_report(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     keys = one_per_message(
         read_all_messages(spark, base).select("topic", "partition", "offset", utf8_text("key").alias("key"))
     )
-    counts = keys.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    counts = shared(keys.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages")))
     totals = counts.groupBy("topic").agg(F.sum("messages").alias("total"))
     w = Window.partitionBy("topic").orderBy(F.col("messages").desc(), F.col("key").asc())
     ranked = counts.where(F.col("key").isNotNull()).withColumn("rank", F.row_number().over(w)).where(
@@ -218,7 +218,8 @@ def retention_expiry(spark: SparkSession, base: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of missing offsets inside each topic partition of both logs."""
-    return find_offset_gaps(read_all_messages(spark, base).select("topic", "partition", "offset"))
+    offsets = shared(read_all_messages(spark, base).select("topic", "partition", "offset").distinct())
+    return find_offset_gaps(offsets)
 
 
 def offset_regressions(spark: SparkSession, base: str) -> DataFrame:
@@ -236,7 +237,7 @@ def consumer_lag(spark: SparkSession, base: str, queries=KNOWN_QUERIES) -> DataF
     small and broadcast after a size check; the message log is only scanned,
     deduplicated on its coordinates and joined map-side.
     """
-    offsets = one_per_message(read_all_messages(spark, base).select("topic", "partition", "offset"))
+    offsets = shared(one_per_message(read_all_messages(spark, base).select("topic", "partition", "offset")))
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
     wanted = F.broadcast(query_topic_table(spark, queries))
     commits = latest_commits(read_table(spark, base, COMMITS_TABLE))
@@ -304,7 +305,7 @@ def late_readings_by_arrival(
         decode_readings(read_reading_log(spark, base).where(F.col("topic").isin(topics)))
         .select("topic", "partition", "offset", "broker_time", "event_time")
     ).where(F.col("event_time").isNotNull())
-    seen = prior_maximum(readings, "topic", ["broker_time", "partition", "offset"], "broker_time", "event_time",
+    seen = prior_maximum(shared(readings), "topic", ["broker_time", "partition", "offset"], "broker_time", "event_time",
                          block_ms).withColumnRenamed("prior_max", "seen_max")
     behind = time_to_millis(F.col("seen_max")) - time_to_millis(F.col("event_time"))
     late = seen.where(F.col("seen_max").isNotNull() & (behind >= delay_ms))
