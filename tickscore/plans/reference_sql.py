@@ -465,6 +465,10 @@ def reference_queries() -> dict[str, str]:
         "nearest_c_for_d": NEAREST_C_FOR_D,
         "correlate_scored_with_raw": CORRELATE_SCORED_WITH_RAW,
         "score_then_correlate": SCORE_THEN_CORRELATE,
+        # A replay of whole tables arrives in one micro-batch, so no row is late and
+        # the streaming jobs must equal their batch forms.
+        "score_then_correlate_stream": SCORE_THEN_CORRELATE,
+        "correlate_c_d_stream": CORRELATE_C_D,
         "reconcile_published_scores": RECONCILE_PUBLISHED_SCORES,
         "score_summary_by_strategy": SCORE_SUMMARY_BY_STRATEGY,
         "tier_counts": TIER_COUNTS,
