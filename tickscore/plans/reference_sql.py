@@ -414,6 +414,21 @@ SELECT topic, "partition", "offset", event_time, seen_max,
        CAST((epoch_us(seen_max) - epoch_us(event_time)) / 1000 AS BIGINT) AS behind_ms
 FROM s WHERE seen_max IS NOT NULL AND event_time <= seen_max - INTERVAL 30 MINUTE"""
 
+PAYLOAD_FIELD_CENSUS = _with(ALL_MESSAGES_CTE) + f""",
+t AS (SELECT topic, "partition", "offset", {_TEXT.format(c='value')} AS txt FROM allm),
+j AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j FROM t),
+f AS (
+  SELECT topic, "partition", "offset", k AS field,
+    CASE json_type(j, '$."' || replace(k, '"', '\\"') || '"')
+      WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+      WHEN 'DOUBLE' THEN 'fraction' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+      WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS json_type
+  FROM j, unnest(json_keys(j)) AS u(k) WHERE j IS NOT NULL
+  UNION ALL
+  SELECT topic, "partition", "offset", NULL, 'invalid' FROM j WHERE j IS NULL
+)
+SELECT topic, field, json_type, count(DISTINCT ("partition", "offset")) AS messages FROM f GROUP BY ALL"""
+
 PUBLISH_EVENT_READINGS = _with(EVENT_CTES) + """
 SELECT event_id, strategy || '_input' AS topic, key,
        '{"strategy": "' || strategy || '", "value": ' || coalesce(CAST(value AS VARCHAR), 'null')
@@ -486,6 +501,7 @@ def reference_queries() -> dict[str, str]:
         "dedupe_replayed_rows_stream": DEDUPE_REPLAYED_ROWS,
         "dedupe_producer_retries": DEDUPE_PRODUCER_RETRIES,
         "key_hygiene_report": KEY_HYGIENE_REPORT,
+        "payload_field_census": PAYLOAD_FIELD_CENSUS,
         "key_skew_report": KEY_SKEW_REPORT,
         "unknown_topics": UNKNOWN_TOPICS,
         "topic_inventory": TOPIC_INVENTORY,
