@@ -10,6 +10,9 @@ key (key, bucket) spreads a hot key over all its time buckets, and adaptive
 execution can still split a bucket that is itself skewed.
 
 Times are epoch milliseconds (BIGINT) so the band test is integer arithmetic.
+Both sides grow with the logs, so the joins are hinted as sort-merge joins:
+neither side is broadcast on a size estimate, and adaptive execution splits
+a skewed (key, bucket) partition.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ def band_join(
         & (F.col(right_ms) >= F.col(left_ms) - band_ms)
         & (F.col(right_ms) <= F.col(left_ms) + band_ms)
     )
-    joined = lhs.join(rhs.withColumnRenamed("_bucket", "_rbucket"), cond, "inner")
+    joined = lhs.hint("merge").join(rhs.withColumnRenamed("_bucket", "_rbucket"), cond, "inner")
     return joined.drop("_bucket", "_rbucket", "_rkey")
 
 
@@ -95,7 +98,7 @@ def band_anti_join(
         & (F.col("_rms") >= F.col(left_ms) - band_ms)
         & (F.col("_rms") <= F.col(left_ms) + band_ms)
     )
-    return lhs.join(rhs, cond, "left_anti").drop("_bucket")
+    return lhs.hint("merge").join(rhs, cond, "left_anti").drop("_bucket")
 
 
 def latest_preceding(
