@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
-from tickscore.plans import correlation, events, logs, scoring, stats, streams
+from tickscore.plans import correlation, events, logs, messages, scoring, stats, streams
 from tickscore.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -63,6 +63,13 @@ JOBS = {
     "score_event_readings": events.score_event_readings,
     "correlate_event_ticks": correlation.correlate_event_ticks,
     "score_then_correlate_event_ticks": correlation.score_then_correlate_event_ticks,
+    "source_topic": messages.source_topic,
+    "source_topic_pattern": messages.source_topic_pattern,
+    "decode_envelope": messages.decode_envelope,
+    "tier_predicates": messages.tier_predicates,
+    "project_message": messages.project_message,
+    "sink_topic": messages.sink_topic,
+    "dedupe_score_retries": messages.dedupe_score_retries,
 }
 
 SQL = reference_queries()

@@ -22,6 +22,7 @@ from tickscore.sources.logs import (
     CATALOG_TABLE,
     COMMITS_TABLE,
     MESSAGE_COLUMNS,
+    first_of_resends,
     one_per_message,
     read_all_messages,
     read_reading_log,
@@ -87,12 +88,7 @@ def dedupe_producer_retries(spark: SparkSession, base: str) -> DataFrame:
     partition, then the smaller offset.  Grouping compares the raw bytes, with
     NULL equal to NULL; partial aggregation collapses retries map-side.
     """
-    messages = one_per_message(read_reading_log(spark, base).select(
-        "topic", "partition", "offset", "key", "value", "timestamp"))
-    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-    groups = messages.groupBy("topic", "key", "value").agg(first, F.count(F.lit(1)).alias("copies"))
-    return groups.select("topic", F.col("first.partition").alias("partition"),
-                         F.col("first.offset").alias("offset"), "copies")
+    return first_of_resends(read_reading_log(spark, base))
 
 
 def strategy_topic_mismatch(spark: SparkSession, base: str) -> DataFrame:

@@ -459,6 +459,31 @@ UNION ALL
 SELECT 'D_input_ready' AS topic, key, {_PAIR_JSON} AS value FROM p"""
 
 
+SOURCE_TOPIC = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT * FROM reading_messages UNION ALL SELECT * FROM score_messages) WHERE topic = 'D_input'"""
+
+SOURCE_TOPIC_PATTERN = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM reading_messages WHERE topic IN ('A_input', 'B_input', 'C_input', 'D_input')"""
+
+DECODE_ENVELOPE = _with(ALL_MESSAGES_CTE) + f"""
+SELECT topic, "partition", "offset", {_TEXT.format(c='key')} AS key, {_TEXT.format(c='value')} AS text FROM allm"""
+
+TIER_PREDICATES = _with(READING_CTES) + """
+SELECT topic, "partition", "offset", value, value < 30 AS is_low, value BETWEEN 30 AND 60 AS is_mid,
+       value > 60 AS is_high
+FROM rdg"""
+
+PROJECT_MESSAGE = _with(READING_CTES) + f"""
+SELECT key, {_SCORE_JSON} AS value FROM scored"""
+
+SINK_TOPIC = _with(READING_CTES, SCORE_CTES, PAIR_CTES) + """
+SELECT 'D_input_ready' AS topic, key, value FROM pairs"""
+
+DEDUPE_SCORE_RETRIES = DEDUPE_PRODUCER_RETRIES.replace("FROM reading_messages", "FROM score_messages")
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL with the query's columns, for queries whose result SQL states exactly."""
     return {
@@ -518,4 +543,11 @@ def reference_queries() -> dict[str, str]:
         "score_event_readings": SCORE_EVENT_READINGS,
         "correlate_event_ticks": CORRELATE_EVENT_TICKS,
         "score_then_correlate_event_ticks": SCORE_THEN_CORRELATE_EVENT_TICKS,
+        "source_topic": SOURCE_TOPIC,
+        "source_topic_pattern": SOURCE_TOPIC_PATTERN,
+        "decode_envelope": DECODE_ENVELOPE,
+        "tier_predicates": TIER_PREDICATES,
+        "project_message": PROJECT_MESSAGE,
+        "sink_topic": SINK_TOPIC,
+        "dedupe_score_retries": DEDUPE_SCORE_RETRIES,
     }
