@@ -40,11 +40,6 @@ def wall_clock_millis(ntz: Column) -> Column:
     return floor_div(us, 1000)
 
 
-def truncate_millis(ms: Column, step_ms: int) -> Column:
-    """Epoch milliseconds rounded down to a whole multiple of ``step_ms``."""
-    return ms - F.pmod(ms, F.lit(step_ms).cast("long"))
-
-
 def floor_time(ts: Column, step_ms: int) -> Column:
     """A TIMESTAMP rounded down to a whole UTC minute, hour or day (``step_ms``)."""
     us = F.unix_micros(ts)

@@ -13,10 +13,6 @@ from tickscore.functions.payloads import parse_reading_json, parse_score_json, r
 from tickscore.functions.times import millis_to_time
 from tickscore.sources.logs import one_per_message
 
-READING_COLUMNS = ("topic", "partition", "offset", "broker_time", "key", "strategy", "value", "ts", "event_time")
-SCORE_COLUMNS = ("topic", "partition", "offset", "broker_time", "key", "result", "ts", "event_time")
-
-
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Every message as a reading: coordinates, broker time, key text and payload fields.
 
