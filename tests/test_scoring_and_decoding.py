@@ -129,3 +129,22 @@ def test_results_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert text.endswith('"2024-03-04T08:00:00.123+08:00"}')
+
+
+def test_payload_field_types(spark):
+    from tickscore.operators.quality import payload_fields
+
+    payloads = [
+        '{"s":"x","i":-0,"f":1.0,"e":1e2,"big":123456789012345678901234,"b":true,"n":null,"o":{"a":[1]},"a":[]}',
+        '{"i":5}',
+        "not json",
+        '{"i":5} tail',
+        None,
+    ]
+    msgs = _messages(spark, [("A_input", "k", p) for p in payloads])
+    got = sorted((r.offset, r.field, r.json_type) for r in payload_fields(msgs).collect())
+    assert got == sorted([
+        (0, "s", "string"), (0, "i", "integer"), (0, "f", "fraction"), (0, "e", "fraction"),
+        (0, "big", "integer"), (0, "b", "boolean"), (0, "n", "null"), (0, "o", "object"), (0, "a", "array"),
+        (1, "i", "integer"), (2, None, "invalid"), (3, None, "invalid"), (4, None, "invalid"),
+    ])

@@ -44,15 +44,23 @@ def key_class(key_text: Column) -> Column:
     )
 
 
-def _json_type(kind: Column, text: Column) -> Column:
-    """Contract JSON type name from a variant's schema string and the field's text form."""
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def _is_non_integer_kind(kind: Column) -> Column:
+    return kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+
+
+def _json_type(kind: Column, number_text: Column) -> Column:
+    """Type name of a JSON value from its variant kind; numbers a variant may widen are checked by their text."""
     return (
         F.when(kind == "STRING", F.lit("string"))
         .when(kind == "BOOLEAN", F.lit("boolean"))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT"), F.lit("object"))
         .when(kind.startswith("ARRAY"), F.lit("array"))
-        .when(text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(kind.isin(*_INTEGER_KINDS), F.lit("integer"))
+        .when(number_text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
         .otherwise(F.lit("fraction"))
     )
 
@@ -61,21 +69,28 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """One row per message and top-level payload field: ``topic, partition, offset, field, json_type``.
 
     A value that is not one JSON object gives one row with field NULL and type
-    'invalid'.  The object is parsed twice - as a map of variants for the
-    value's kind and as a map of strings for the number text (a variant keeps
-    1.0 and 1 alike) - and the two entry lists are zipped by position.
+    'invalid'.  The object is parsed as a map of variants, which gives each
+    value's kind.  A variant stores 1.0 like 1 and very large integers like
+    decimals, so only payloads holding such a number are parsed a second
+    time, as a map of strings, to read the number's text.
     """
     text = utf8_text("value")
-    as_variant = F.map_entries(F.from_json(text, "map<string,variant>"))
-    as_text = F.map_entries(F.from_json(text, "map<string,string>"))
+    kinds = F.transform(
+        F.map_entries(F.from_json(text, "map<string,variant>")),
+        lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")),
+    )
+    with_kinds = messages.select("topic", "partition", "offset", text.alias("_text"),
+                                 F.when(is_json_object(text), kinds).alias("_kinds"))
+    needs_text = F.exists(F.col("_kinds"), lambda k: _is_non_integer_kind(k["kind"]))
+    number_text = F.when(needs_text, F.map_entries(F.from_json(F.col("_text"), "map<string,string>")))
     fields = F.when(
-        is_json_object(text),
+        F.col("_kinds").isNotNull(),
         F.transform(
-            F.arrays_zip(as_variant.alias("v"), as_text.alias("s")),
-            lambda e: F.struct(
-                e["v"]["key"].alias("field"),
-                _json_type(F.schema_of_variant(e["v"]["value"]), e["s"]["value"]).alias("json_type"),
+            F.col("_kinds"),
+            lambda k, i: F.struct(
+                k["field"].alias("field"),
+                _json_type(k["kind"], F.element_at(number_text, i + 1)["value"]).alias("json_type"),
             ),
         ),
     ).otherwise(F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("json_type"))))
-    return messages.select("topic", "partition", "offset", F.inline(fields))
+    return with_kinds.select("topic", "partition", "offset", F.inline(fields))

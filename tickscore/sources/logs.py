@@ -50,17 +50,22 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spread_small_scan(spark.read.parquet(table_path(base, name)))
+    return spark.read.parquet(table_path(base, name))
+
+
+def read_log(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A message log; its scan is spread over all cores when it has too few splits (payload parsing is per row)."""
+    return spread_small_scan(read_table(spark, base, name))
 
 
 def read_reading_log(spark: SparkSession, base: str) -> DataFrame:
     """The log of reading topics (``<S>_input``)."""
-    return read_table(spark, base, READINGS_TABLE)
+    return read_log(spark, base, READINGS_TABLE)
 
 
 def read_score_log(spark: SparkSession, base: str) -> DataFrame:
     """The log of score topics (``<S>_output``)."""
-    return read_table(spark, base, SCORES_TABLE)
+    return read_log(spark, base, SCORES_TABLE)
 
 
 def read_all_messages(spark: SparkSession, base: str) -> DataFrame:
