@@ -112,9 +112,15 @@ def offset_gaps(offsets: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     are cut into fixed blocks: gaps inside a block come from a window over
     that block only, and gaps between blocks from a window over the much
     smaller per-block min/max table.  No task ever holds a whole partition.
+    Copies need no removal: in offset order a copy's next offset is itself,
+    never a gap, and a minimum or maximum ignores copies.  The narrow input is
+    read twice rather than materialized.
     """
-    distinct = offsets.select("topic", "partition", "offset").distinct()
-    blocked = distinct.withColumn("block", F.call_function("div", F.col("offset"), F.lit(block).cast("long")))
+    def blocked_of(df: DataFrame) -> DataFrame:
+        return df.withColumn("block", F.call_function("div", F.col("offset"), F.lit(block).cast("long")))
+
+    narrow = offsets.select("topic", "partition", "offset")
+    blocked = blocked_of(narrow)
 
     inner_w = Window.partitionBy("topic", "partition", "block").orderBy("offset")
     inner = (

@@ -214,8 +214,7 @@ def retention_expiry(spark: SparkSession, base: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of missing offsets inside each topic partition of both logs."""
-    offsets = shared(read_all_messages(spark, base).select("topic", "partition", "offset").distinct())
-    return find_offset_gaps(offsets)
+    return find_offset_gaps(read_all_messages(spark, base).select("topic", "partition", "offset"))
 
 
 def offset_regressions(spark: SparkSession, base: str) -> DataFrame:
@@ -229,15 +228,18 @@ KNOWN_QUERIES = ("score_ABCD", "score_AB", "correlate_c_d")
 def consumer_lag(spark: SparkSession, base: str, queries=KNOWN_QUERIES) -> DataFrame:
     """Per stopped query and partition it reads: resume position, log end and messages still unread.
 
-    The per-partition tables (query topics, commits in force, log ends) are
-    small and broadcast after a size check; the message log is only scanned,
-    deduplicated on its coordinates and joined map-side.
+    Log ends are maxima (copies cannot change them), so they come from a
+    partial aggregate over three pruned columns.  The per-partition positions
+    - query topics, commits in force, log ends - form a small table that is
+    broadcast after a size check; the log is then scanned once more, kept
+    only from each resume point on, and de-duplicated there, so only the
+    unread tail is shuffled.
     """
-    offsets = shared(one_per_message(read_all_messages(spark, base).select("topic", "partition", "offset")))
+    offsets = read_all_messages(spark, base).select("topic", "partition", "offset")
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
     wanted = F.broadcast(query_topic_table(spark, queries))
     commits = latest_commits(read_table(spark, base, COMMITS_TABLE))
-    positions = (
+    positions = sized_broadcast(
         ends.join(wanted, "topic", "inner")
         .join(commits, ["query", "topic", "partition"], "left")
         .select(
@@ -246,13 +248,13 @@ def consumer_lag(spark: SparkSession, base: str, queries=KNOWN_QUERIES) -> DataF
             "committed_at", "log_end",
         )
     )
-    positions = sized_broadcast(positions)
-    pending = (
+    unread = (
         offsets.join(positions.select("query", "topic", "partition", "resume_offset"), ["topic", "partition"])
         .where(F.col("offset") >= F.col("resume_offset"))
-        .groupBy("query", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .select("query", "topic", "partition", "offset")
+        .distinct()
     )
+    pending = unread.groupBy("query", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
     return positions.join(pending, ["query", "topic", "partition"], "left").select(
         "query", "topic", "partition", "resume_offset", "committed_at", "log_end",
         F.coalesce(F.col("pending"), F.lit(0).cast("long")).alias("pending"),
