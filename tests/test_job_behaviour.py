@@ -96,3 +96,18 @@ def test_latest_state_upsert_equals_full_recompute(spark, odd_dir):
     full = stats.latest_scores(scored)
     cols = list(stats.LATEST_COLUMNS)
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
+
+
+def test_validate_writes_typed_valid_and_raw_quarantine(spark, odd_dir):
+    from tickscore.plans import logs
+
+    output = f"{new_run_folder(spark, 'validate-test')}/readings"
+    reasons = logs.validate_readings(spark, odd_dir, output=output)
+    ok = reasons.where(F.col("reason") == "ok").count()
+    valid = spark.read.parquet(f"{output}/kind=valid")
+    quarantine = spark.read.parquet(f"{output}/kind=quarantine")
+    assert valid.count() == ok and quarantine.count() == reasons.count() - ok
+    assert valid.where(F.col("raw_value").isNotNull() | F.col("strategy").isNull() | F.col("ts").isNull()).count() == 0
+    assert quarantine.where(F.col("strategy").isNotNull()).count() == 0
+    # Raw bytes are kept for every quarantined message that had a value.
+    assert quarantine.where(F.col("raw_value").isNull() & (F.col("reason") != "no_value")).count() == 0

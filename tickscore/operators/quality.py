@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscore.functions.names import DEFAULT_STRATEGIES
-from tickscore.functions.payloads import decode_reading, is_json_object, utf8_text
+from tickscore.functions.payloads import (
+    decode_reading,
+    is_json_object,
+    parse_reading_json,
+    reading_fields,
+    utf8_text,
+)
+from tickscore.functions.times import millis_to_time
+from tickscore.sources.logs import MESSAGE_COLUMNS
 
 # Validation reasons, in the order the checks run; the first failing check wins.
 REASONS = ("no_value", "bad_utf8", "bad_json", "no_key", "bad_strategy", "bad_value", "bad_ts", "ok")
 
 
-def validation_reason(key: Column, value: Column, valid_labels=DEFAULT_STRATEGIES) -> Column:
-    """The first failing check of a reading message, or 'ok'."""
-    text = utf8_text(value)
-    fields = decode_reading(text)
+def _reason(key: Column, value: Column, is_object: Column, fields: dict[str, Column], valid_labels) -> Column:
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("no_value"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("bad_utf8"))
-        .when(~is_json_object(text), F.lit("bad_json"))
+        .when(~is_object, F.lit("bad_json"))
         .when(key.isNull(), F.lit("no_key"))
         .when(~F.coalesce(fields["strategy"].isin(list(valid_labels)), F.lit(False)), F.lit("bad_strategy"))
         .when(fields["value"].isNull(), F.lit("bad_value"))
@@ -28,6 +33,48 @@ def validation_reason(key: Column, value: Column, valid_labels=DEFAULT_STRATEGIE
     )
 
 
+def validation_reason(key: Column, value: Column, valid_labels=DEFAULT_STRATEGIES) -> Column:
+    """The first failing check of a reading message, or 'ok'."""
+    text = utf8_text(value)
+    return _reason(key, value, is_json_object(text), decode_reading(text), valid_labels)
+
+
+def classify_messages(messages: DataFrame, valid_labels=DEFAULT_STRATEGIES) -> DataFrame:
+    """Every reading message with its validation ``reason`` and ``kind`` ('valid' or 'quarantine').
+
+    The payload is parsed once; the reason and the typed fields both come from
+    that parse.  A valid message keeps its typed reading (``key`` text,
+    ``strategy``, ``value``, ``ts``, ``event_time``) and drops its raw bytes; a
+    quarantined one keeps its raw ``raw_key``/``raw_value`` bytes for repair.
+    So a later shuffle or write carries payload bytes only for bad messages.
+    """
+    text = utf8_text("value")
+    parsed = messages.select(
+        *MESSAGE_COLUMNS,
+        parse_reading_json(text).alias("_payload"),
+        is_json_object(text).alias("_is_object"),
+    )
+    fields = reading_fields(F.col("_payload"))
+    reasoned = parsed.select(
+        *MESSAGE_COLUMNS,
+        *[c.alias(f"_{n}") for n, c in fields.items()],
+        _reason(F.col("key"), F.col("value"), F.col("_is_object"), {n: F.col(f"_{n}") for n in fields},
+                valid_labels).alias("reason"),
+    )
+    ok = F.col("reason") == "ok"
+    return reasoned.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"), "timestampType", "reason",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(ok, utf8_text("key")).alias("key"),
+        F.when(ok, F.col("_strategy")).alias("strategy"),
+        F.when(ok, F.col("_value")).alias("value"),
+        F.when(ok, F.col("_ts")).alias("ts"),
+        F.when(ok, millis_to_time(F.col("_ts"))).alias("event_time"),
+        F.when(~ok, F.col("key")).alias("raw_key"),
+        F.when(~ok, F.col("value")).alias("raw_value"),
+    )
+
+
 _CANONICAL_KEY = r"^user-[0-9]+$"
 
 

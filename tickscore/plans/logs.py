@@ -14,7 +14,7 @@ from tickscore.operators.offsets import (
     query_topic_table,
     regressions,
 )
-from tickscore.operators.quality import key_class, payload_fields, validation_reason
+from tickscore.operators.quality import classify_messages, key_class, payload_fields, validation_reason
 from tickscore.operators.windows import prior_maximum
 from tickscore.plans.common import materialize, shared, sized_broadcast
 from tickscore.session import new_run_folder
@@ -37,24 +37,22 @@ DEFAULT_RETENTION_HOURS = 168
 
 
 def classify_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Every reading message once, raw columns kept, with its validation reason."""
-    raw = one_per_message(read_reading_log(spark, base))
-    return raw.select(*MESSAGE_COLUMNS, validation_reason(F.col("key"), F.col("value")).alias("reason"))
+    """Every reading message once with its validation reason, typed if valid and raw if quarantined."""
+    return one_per_message(classify_messages(read_reading_log(spark, base)))
 
 
 def validate_readings(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Split the reading log into typed valid readings and quarantined raw messages, one reason each.
 
-    Writes ``<output>/valid`` (typed readings of 'ok' messages) and
-    ``<output>/quarantine`` (raw bytes plus reason); returns
-    ``topic, partition, offset, reason`` for every message.
+    One pass and one write: the table under ``output`` is partitioned by
+    ``kind``, so ``kind=valid`` holds the typed readings of 'ok' messages and
+    ``kind=quarantine`` the raw key and value bytes of the rest, each with its
+    reason.  Returns ``topic, partition, offset, reason`` for every message,
+    read back from the written table.
     """
-    output = output or new_run_folder(spark, "validate_readings")
-    classified = materialize(classify_readings(spark, base), f"{output}/classified")
-    ok = classified.where(F.col("reason") == "ok")
-    decode_readings(ok).write.mode("overwrite").parquet(f"{output}/valid")
-    classified.where(F.col("reason") != "ok").write.mode("overwrite").parquet(f"{output}/quarantine")
-    return classified.select("topic", "partition", "offset", "reason")
+    output = output or f"{new_run_folder(spark, 'validate_readings')}/readings"
+    written = materialize(classify_readings(spark, base), output, partition_by=["kind"])
+    return written.select("topic", "partition", "offset", "reason")
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
