@@ -10,13 +10,13 @@ from tickscore.functions.payloads import score_json
 from tickscore.functions.scoring import tiered_score
 from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date_of_millis
 from tickscore.operators.bandjoin import DEFAULT_BAND_MS, band_anti_join, latest_preceding
-from tickscore.operators.decode import decode_readings
+from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.pairs import PAIR_COLUMNS, pair_messages, pair_sides
 from tickscore.operators.routing import keep_strategies, route_scores, with_score
 from tickscore.plans.common import c_scores, d_readings, materialize, publish_topics, scored_readings
 from tickscore.session import new_run_folder
 from tickscore.sources.events import event_ticks
-from tickscore.sources.logs import EVENTS_TABLE, one_per_message, read_reading_log, read_table
+from tickscore.sources.logs import EVENTS_TABLE, one_per_message, read_reading_log, read_score_log, read_table
 
 PAIR_HEADERS = ("c_partition", "c_offset", "d_partition", "d_offset", "c_val", "d_val", "ts")
 
@@ -244,7 +244,8 @@ def reconcile_published_scores(spark: SparkSession, base: str) -> DataFrame:
     'missing' when only the recomputed side has results, 'extra' when only
     the published side has them, else 'differ'.
     """
-    published = c_scores(spark, base).where(F.col("ts").isNotNull()).select(
+    scores = decode_scores(read_score_log(spark, base).where(F.col("topic") == "C_output"))
+    published = one_per_message(scores.where(F.col("key").isNotNull())).where(F.col("ts").isNotNull()).select(
         "key", "ts", "result", F.lit(1).alias("p"), F.lit(0).alias("c")
     )
     computed = scored_readings(spark, base).where(
