@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickscore.functions.names import input_topics, normalize_strategies
 from tickscore.functions.payloads import utf8_text
 from tickscore.operators.decode import decode_readings, parse_readings, parse_scores
-from tickscore.operators.offsets import COMMIT_SCHEMA, next_commits, resume_points
+from tickscore.operators.offsets import next_commits, resume_points
 from tickscore.operators.routing import keep_strategies, route_scores, select_input_topics, with_score
 from tickscore.plans.common import materialize, scored_readings, sized_broadcast
 from tickscore.session import new_run_folder
@@ -109,8 +109,12 @@ def run_scoring(
         try:
             commits = spark.read.parquet(progress)
         except Exception:  # no progress table yet: a first run
-            commits = spark.createDataFrame([], COMMIT_SCHEMA)
-    points = sized_broadcast(resume_points(commits, query))
+            commits = None
+    if commits is None:
+        # A first run reads everything; an empty table needs no size check to broadcast.
+        points = F.broadcast(spark.createDataFrame([], "topic STRING, partition INT, resume_offset BIGINT"))
+    else:
+        points = sized_broadcast(resume_points(commits, query))
 
     messages = read_reading_log(spark, base).where(F.col("topic").isin(input_topics(labels)))
     unread = (
