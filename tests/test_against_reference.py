@@ -88,3 +88,22 @@ def test_matches_reference(spark, request, folder, name):
     got = spark_rows(df, cols)
     want = duck_rows(duck(base), SQL[name], cols)
     assert got == want, diff(got, want)
+
+
+TIME_SENSITIVE = [
+    "correlate_c_d", "pair_hourly_summary", "daily_active_keys", "scores_per_minute", "throughput_per_minute",
+    "publish_event_readings", "event_time_skew", "retention_expiry", "backfill_scores_time_range",
+]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_ignore_session_time_zone(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = JOBS[name](spark, odd_dir)
+        got = spark_rows(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = duck_rows(duck(odd_dir), SQL[name], df.columns)
+    assert got == want, diff(got, want)
