@@ -47,11 +47,11 @@ def scored_readings(
 
     Reads only the ``<L>_input`` topics of the requested labels, keeps
     readings whose payload strategy is requested, and adds ``tier`` and
-    ``result``.  Copies are removed last, on the narrow decoded rows.
+    ``result``.  Copies are removed on the narrow decoded rows.
     """
     messages = select_input_topics(read_reading_log(spark, base), strategies)
-    # Filters on decoded fields go after the de-duplication aggregate: below it,
-    # Catalyst would push them into the scan and parse every payload twice.
+    # The strategy filter may run before the copy-removal shuffle; the decoder's
+    # generator keeps Catalyst from pushing it into the scan as a second parse.
     return with_score(keep_strategies(one_per_message(decode_readings(messages)), strategies))
 
 
