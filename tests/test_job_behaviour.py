@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +111,16 @@ def test_validate_writes_typed_valid_and_raw_quarantine(spark, odd_dir):
     assert quarantine.where(F.col("strategy").isNotNull()).count() == 0
     # Raw bytes are kept for every quarantined message that had a value.
     assert quarantine.where(F.col("raw_value").isNull() & (F.col("reason") != "no_value")).count() == 0
+
+
+def test_streamed_minute_windows_equal_closed_batch_windows(spark, odd_dir):
+    """Each window the stream emits matches the batch window, and exactly the closed ones are emitted."""
+    cols = ["strategy", "window_start", "readings", "null_results", "sum_result", "max_result"]
+    batch = {tuple(r) for r in stats.scores_per_minute(spark, odd_dir).select(*cols).collect()}
+    streamed = [tuple(r) for r in streams.scores_per_minute_stream(spark, odd_dir).select(*cols).collect()]
+    assert streamed and len(streamed) == len(set(streamed)) and set(streamed) <= batch
+    newest = scored_readings(spark, odd_dir).where(F.col("event_time").isNotNull()).agg(
+        F.max("event_time")).collect()[0][0]
+    watermark = newest - timedelta(minutes=30)
+    closed = {row for row in batch if row[1] + timedelta(minutes=1) <= watermark}
+    assert set(streamed) == closed
