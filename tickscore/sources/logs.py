@@ -34,17 +34,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+# A scan is spread only when it has at most this many splits (a few GB at the
+# default 128 MB split size), so a large table is never reshuffled for it.
+SPREAD_MAX_SPLITS = 64
+
+
+def spread_small_scan(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> DataFrame:
+    """Spread a small scan that yields fewer splits than the cluster has cores.
 
     A Parquet file is split by row groups, so a small file with one row group
     is read - and its JSON parsed - by a single task.  When the scan has fewer
-    partitions than the default parallelism, rows are dealt round-robin to
-    that many partitions.  Large inputs have many splits and are left as
-    they are, so this never reshuffles a big table.
+    partitions than the default parallelism (and at most ``max_splits``), rows
+    are dealt round-robin over the cores.  Anything larger is read as it is:
+    its own splits already spread the parsing, and reshuffling raw payloads
+    would cost more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= max_splits:
         return df.repartition(cores)
     return df
 
