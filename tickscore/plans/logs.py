@@ -283,10 +283,13 @@ def event_time_skew(spark: SparkSession, base: str) -> DataFrame:
 
 
 LATE_DELAY_MS = 30 * MINUTE_MS
+# Broker-time block per window task: one minute of one topic's arrivals; the
+# carried table holds one row per topic and minute.
+ARRIVAL_BLOCK_MS = MINUTE_MS
 
 
 def late_readings_by_arrival(
-    spark: SparkSession, base: str, delay_ms: int = LATE_DELAY_MS, block_ms: int = HOUR_MS
+    spark: SparkSession, base: str, delay_ms: int = LATE_DELAY_MS, block_ms: int = ARRIVAL_BLOCK_MS
 ) -> DataFrame:
     """Readings a watermark of ``delay_ms`` would call late, given broker arrival order per topic.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date
+from tickscore.functions.times import MINUTE_MS, floor_div, utc_date
 from tickscore.operators.windows import trailing_totals
 from tickscore.plans.common import materialize, scored_readings
 from tickscore.session import new_run_folder
@@ -121,14 +121,18 @@ def latest_score_per_key(spark: SparkSession, base: str, state: str | None = Non
 
 
 ROLLING_WINDOW_MS = 5 * MINUTE_MS
+# Block of event time per window task: a hot key's readings are cut into
+# 15-minute pieces; each piece also holds the previous 5 minutes as context
+# (at most a third more rows).
+ROLLING_BLOCK_MS = 15 * MINUTE_MS
 
 
 def rolling_key_score(
-    spark: SparkSession, base: str, window_ms: int = ROLLING_WINDOW_MS, block_ms: int = HOUR_MS
+    spark: SparkSession, base: str, window_ms: int = ROLLING_WINDOW_MS, block_ms: int = ROLLING_BLOCK_MS
 ) -> DataFrame:
     """For each scored reading, the count and total score of its key and strategy over [ts - window, ts].
 
-    Computed per (key, strategy, event-time block) with the previous block's
+    Computed per (key, strategy, 15-minute event-time block) with the previous block's
     tail as context (``operators.windows.trailing_totals``), so a hot key is
     spread over its blocks instead of landing in one task.
     """
