@@ -107,3 +107,17 @@ def test_results_ignore_session_time_zone(spark, odd_dir, name):
         spark.conf.set("spark.sql.session.timeZone", before)
     want = duck_rows(duck(odd_dir), SQL[name], df.columns)
     assert got == want, diff(got, want)
+
+
+def test_resume_scoring_for_a_two_strategy_query(spark, odd_dir):
+    from tickscore.plans.reference_sql import RESUME_SCORING_AFTER_STOP
+
+    sql = RESUME_SCORING_AFTER_STOP.replace("'score_ABCD'", "'score_AB'").replace(
+        "topic IN ('A_input', 'B_input', 'C_input', 'D_input') AND strategy IN ('A', 'B', 'C', 'D')",
+        "topic IN ('A_input', 'B_input') AND strategy IN ('A', 'B')",
+    )
+    assert sql != RESUME_SCORING_AFTER_STOP and "'score_AB'" in sql
+    df = scoring.resume_scoring_after_stop(spark, odd_dir, query="score_AB")
+    got = spark_rows(df, df.columns)
+    want = duck_rows(duck(odd_dir), sql, df.columns)
+    assert got == want, diff(got, want)
