@@ -121,3 +121,25 @@ def test_resume_scoring_for_a_two_strategy_query(spark, odd_dir):
     got = spark_rows(df, df.columns)
     want = duck_rows(duck(odd_dir), sql, df.columns)
     assert got == want, diff(got, want)
+
+
+def test_pairing_with_other_strategies_and_band(spark, odd_dir):
+    from tickscore.plans.reference_sql import CORRELATE_SCORED_WITH_RAW
+
+    sql = (CORRELATE_SCORED_WITH_RAW.replace("strategy = 'C'", "strategy = 'A'")
+           .replace("topic = 'D_input'", "topic = 'B_input'").replace("300000", "600000"))
+    assert sql.count("600000") == 2 and "'B_input'" in sql
+    df = correlation.correlate_scored_with_raw(spark, odd_dir, left="a", right="b", band_minutes=10)
+    got = spark_rows(df, df.columns)
+    want = duck_rows(duck(odd_dir), sql, df.columns)
+    assert got == want, diff(got, want)
+
+
+def test_filter_strategies_with_other_labels(spark, odd_dir):
+    from tickscore.plans.reference_sql import FILTER_STRATEGIES
+
+    sql = FILTER_STRATEGIES.replace("strategy IN ('A', 'B')", "strategy IN ('C', 'D')")
+    df = scoring.filter_strategies(spark, odd_dir, strategies=["c", "D", "d"])
+    got = spark_rows(df, df.columns)
+    want = duck_rows(duck(odd_dir), sql, df.columns)
+    assert got == want, diff(got, want)
