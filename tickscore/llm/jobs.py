@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscore.llm import bpe, mixture, pii, quality
+from tickscore.llm import bpe, chat, mixture, pii, quality, toxicity, warc
 from tickscore.llm.words import word_count
+from tickscore.session import new_run_folder
 from tickscore.sources.logs import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -95,3 +96,71 @@ def token_digests(spark: SparkSession, base: str, ranks_path: str | None = None)
             yield rows([doc])
 
     return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of four fifths of them.
+
+    A document whose id, written as text, has a CRC-32 divisible by 5 is held
+    out: its label is never used, so the scores of those documents tell how good the model is.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, read_table(spark, base, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Counts and digests of every conversation as read back from its formatted output."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation = None
+
+        def row(c: dict) -> dict:
+            return c | {"turns_sha256": c["turns_sha256"].hexdigest(), "loss_sha256": c["loss_sha256"].hexdigest()}
+
+        for batch in batches:
+            done = []
+            for conv, in_order, segments in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if conversation is None or conversation["conv_id"] != conv:
+                    if conversation:
+                        done.append(row(conversation))
+                    conversation = {"conv_id": conv, "n_turns": 0, "turns_sha256": hashlib.sha256(), "loss_chars": 0,
+                                    "loss_sha256": hashlib.sha256(), "formatted_chars": 0, "in_order": True}
+                formatted = "".join(s["text"] for s in segments)
+                for role, text in chat.read_turns(formatted):
+                    conversation["n_turns"] += 1
+                    conversation["turns_sha256"].update(f"{role}\n{text}\n".encode())
+                learned = "".join(chat.unescape(s["text"]) for s in segments if s["loss"])
+                conversation["loss_sha256"].update(learned.encode())
+                conversation["loss_chars"] += len(learned)
+                conversation["formatted_chars"] += len(formatted)
+                conversation["in_order"] &= in_order
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if conversation:
+            yield pa.RecordBatch.from_pylist([row(conversation)], schema)
+
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+                        ("in_order", pa.bool_())])
+    formatted = chat.format_conversations(turns).select("conv_id", "in_order", "segments")
+    return formatted.mapInArrow(digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+                                         "loss_sha256 string, formatted_chars long, in_order boolean")
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives that hold equal payloads once, and report every record read back."""
+    folder = f"{new_run_folder(spark, 'archives')}/warc"
+    warc.write_archives(warc.records(warc.resolve_revisits(read_table(spark, base, "pages"))), folder)
+    stored = warc.read_archives(spark, folder).select(
+        "page_id", "record_type", "digest", "refers_to",
+        F.when(F.col("record_type") == "response", F.sha2("payload", 256)).alias("payload_digest"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"))
+    responses = stored.where("record_type = 'response'").groupBy("digest").agg(
+        F.first("payload_digest").alias("original_digest"), F.first("payload_bytes").alias("original_bytes"))
+    revisit = F.col("record_type") == "revisit"
+    return warc.join_spread(stored, responses, "digest", F.col("page_id")).select(
+        "page_id",
+        F.when(revisit, F.col("original_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("original_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
