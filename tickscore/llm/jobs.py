@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscore.llm import bpe, chat, mixture, pii, quality, toxicity, warc
+from tickscore.llm import bpe, chat, mixture, pii, quality, substrings, toxicity, warc
 from tickscore.llm.words import word_count
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import read_table
@@ -164,3 +164,10 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
         F.when(revisit, F.col("original_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("original_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words removed from every document because they belong to a passage found more than once, and a digest of the rest."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return substrings.remove_repeated(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

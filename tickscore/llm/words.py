@@ -7,6 +7,7 @@ millions of texts be compared with numpy, without one Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -111,3 +112,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     if span < n:
         run = mix(run[:span - n] * np.uint64(5) + run[n - span:])
     return run
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about ``most_bytes`` of text, so that hashing it needs little memory."""
+    _, bounds = raw_text(batch.column(column))
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
