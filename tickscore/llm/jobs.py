@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscore.llm import bpe, chat, mixture, pii, quality, substrings, toxicity, warc
+from tickscore.llm import bpe, chat, jaccard, mixture, neighbours, pii, quality, substrings, toxicity, warc
 from tickscore.llm.words import word_count
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import read_table
@@ -171,3 +171,13 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return substrings.remove_repeated(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard.similar_documents(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
