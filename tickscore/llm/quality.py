@@ -121,10 +121,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"),
         F.sort_array(runs).alias("runs"),
     ).withColumn("n_repeat_words", _covered(_repeated(F.col("runs"))))
-    return counted.select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in counts],
-        *[F.col(c).cast("long").alias(c) for c in counts],
-    )
+    # Leaving through a one-row generator keeps a later filter on the counts above them. Spark would otherwise
+    # move it down to the texts, writing every expression out in full and evaluating it many times.
+    measured = F.inline(F.array(F.struct(*[F.col(c).cast("long").alias(c) for c in counts])))
+    return counted.select("doc", measured).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in counts], *counts)
 
 
 def verdict(rules: Iterable[Rule] | None = None) -> Column:
