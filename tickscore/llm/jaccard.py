@@ -2,16 +2,18 @@
 
 The join is exact and looks at few pairs:
 
-1. Similar documents are partitioned into groups.  Documents sharing their first shingle
-   meet in one task; each joins the first group whose leader it is similar to.
+1. Similar documents are partitioned into groups.  Documents that share a telling
+   shingle meet in one task; each joins the first group whose leader it resembles, and is
+   compared with that group's documents.
 2. A group's token union goes into a token-group matrix, a table of ``token, group``
    rows.  Shingles have one fixed order with common ones last, and two similar
    documents must share shingles among their first ones, so only those are stored.
 3. Joining the matrix with itself counts the tokens two groups share.  That bounds the
-   overlap of their documents, and only groups that reach the bound are opened.
+   overlap of their documents, and only groups that reach the bound are opened: the
+   documents of the smaller group are compared with those of the larger one.
 
-Documents of one group are connected through its leader, so copies are never
-paired with each other, and groups found connected are not opened again.
+Equal documents count as one, and a document is linked once with each set of documents
+that are connected already, so large groups of copies never give all their pairs.
 
 Shingles are compared by 58-bit hashes, and equal documents are recognised by 64-bit hashes.
 """
@@ -24,7 +26,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscore.llm.words import WORD, mix, ngram_hashes, text_slices, word_hashes
@@ -39,12 +41,14 @@ SIMILAR = 80  # percent of the union that two documents must share
 COMMON = 24
 MOST_COMMON = 500_000
 
+ALIKE = 30  # percent of the union that a document shares with the leader of its group
 GROUP_DOCS = 1000  # different documents in a group
-OPEN_LEADERS = 64  # groups a document is compared with before it starts one
+GROUP_SHINGLES = 2_000_000  # shingles of all documents in a group
+OPEN_GROUPS = 16  # groups a document is compared with before it starts one
 
 
-def similar(shared: int, a: int, b: int) -> bool:
-    return 100 * shared >= SIMILAR * (a + b - shared)
+def overlap(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a, b, assume_unique=True))
 
 
 def shingle_sets(texts: pa.Array, common: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[np.ndarray]:
@@ -107,49 +111,111 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+class Group:
+    """Different documents, and which of them are connected by links found so far."""
+
+    def __init__(self, leader: np.ndarray) -> None:
+        self.leader, self.tokens = leader, np.zeros(0, np.int64)
+        self.docs: dict[int, int] = {}
+        self.sets: list[np.ndarray] = []
+        self.roots: list[int] = []
+        self.indexed = self.shingles = 0
+
+    def _root(self, i: int) -> int:
+        while self.roots[i] != i:
+            self.roots[i] = i = self.roots[self.roots[i]]
+        return i
+
+    def _shared(self, shingles: np.ndarray) -> np.ndarray:
+        """How many shingles a set shares with each document: through an index of most of them, then one by one."""
+        if len(self.sets) - self.indexed > 32:
+            self.indexed = len(self.sets)
+            every = np.concatenate(self.sets)
+            order = np.argsort(every, kind="stable")
+            self.entries = every[order]
+            self.owner = np.repeat(np.arange(self.indexed), [len(s) for s in self.sets])[order]
+        late = [overlap(s, shingles) for s in self.sets[self.indexed:]]
+        if not self.indexed:
+            return np.array(late, np.int64)
+        start, stop = (np.searchsorted(self.entries, shingles, side) for side in ("left", "right"))
+        count = stop - start
+        found = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.append(np.bincount(self.owner[found], minlength=self.indexed), late).astype(np.int64)
+
+    def linked(self, shingles: np.ndarray) -> list[int]:
+        """One document of every connected set that has one similar to ``shingles``, by index."""
+        shared = self._shared(shingles)
+        union = np.array([len(s) for s in self.sets], np.int64) + len(shingles) - shared
+        return sorted({self._root(int(i)) for i in np.flatnonzero(100 * shared >= SIMILAR * union)})
+
+    def add(self, doc: int, shingles: np.ndarray) -> list[int]:
+        """Add a document; returns the documents it is linked with, one of every connected set."""
+        near, names = self.linked(shingles), list(self.docs)
+        self.docs[doc] = len(self.sets)
+        self.roots.append(len(self.sets))
+        for other in near:
+            self.roots[other] = near[0]
+        if near:
+            self.roots[-1] = near[0]
+        self.sets.append(shingles)
+        self.shingles += len(shingles)
+        return [names[i] for i in near]
+
+
 def _form_groups(common: Broadcast):
-    """Assign documents, sorted by first shingle, to groups led by one of them."""
-    names = ["doc_id", "size", "doc", "group", "member", "tokens"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+    """Assign documents, sorted by the shingle they meet by, to groups; ``doc`` and ``group`` are fingerprints."""
+    names = ["doc_id", "size", "doc", "group", "member", "tokens", "links"]
+    longs = pa.list_(pa.int64())
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), longs, longs]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, leaders = None, []
+        meeting, groups = None, []
         for whole in batches:
-            for batch in text_slices(whole, 1):
+            for batch in text_slices(whole, 2):
                 rows = []
-                for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), common.value), strict=True):
-                    if shingles[0] != first:
-                        first, leaders = shingles[0], []
-                    doc, size, stored = _fingerprint(shingles), len(shingles), shingles[:_prefix(len(shingles))]
-                    for leader in leaders:
-                        if doc in leader["docs"]:
-                            rows.append((doc_id, size, doc, leader["doc"], False, None))
-                            break
-                        lead = leader["shingles"]
-                        if min(size, len(lead)) * 100 >= SIMILAR * max(size, len(lead)) and similar(
-                                len(np.intersect1d(lead, shingles, assume_unique=True)), size, len(lead)):
-                            rows.append((doc_id, size, doc, leader["doc"], True, np.setdiff1d(stored, leader["tokens"], True)))
-                            leader["tokens"] = np.union1d(leader["tokens"], stored)
-                            leader["docs"].add(doc)
-                            if len(leader["docs"]) >= GROUP_DOCS:
-                                leaders.remove(leader)
+                for at, doc_id, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                                shingle_sets(batch.column(2), common.value), strict=True):
+                    if at != meeting:
+                        meeting, groups = at, []
+                    doc, size = _fingerprint(shingles), len(shingles)
+                    group = next((g for g in groups if doc in g.docs), None)
+                    if group:
+                        rows.append((doc_id, size, doc, next(iter(group.docs)), False, None, None))
+                        continue
+                    for group in groups:
+                        shared = overlap(group.leader, shingles)
+                        if 100 * shared >= ALIKE * (size + len(group.leader) - shared):
                             break
                     else:
-                        rows.append((doc_id, size, doc, doc, True, stored))
-                        leaders = [*leaders[-OPEN_LEADERS:], {"doc": doc, "shingles": shingles, "tokens": stored, "docs": {doc}}]
+                        group = Group(shingles)
+                        groups = [*groups[1 - OPEN_GROUPS:], group]
+                    links, stored = group.add(doc, shingles), shingles[:_prefix(size)]
+                    rows.append((doc_id, size, doc, next(iter(group.docs)), True, np.setdiff1d(stored, group.tokens, True), links))
+                    group.tokens = np.union1d(group.tokens, stored)
+                    if len(group.sets) >= GROUP_DOCS or group.shingles >= GROUP_SHINGLES:
+                        groups.remove(group)
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return assign
 
 
-def _first_shingle(common: Broadcast):
-    def first(text: pa.Array) -> pa.Array:
+def _meeting_shingle(common: Broadcast):
+    """The shingle by which a document meets similar ones: its first, or its first common one if most are common.
+
+    Copies of a much copied text differ in rare shingles, which are no use for bringing them together.
+    """
+    def pick(shingles: np.ndarray) -> int:
+        rare = int(np.searchsorted(shingles, 1 << 58))
+        spread = shingles[rare:] & ((1 << 58) - 1)
+        return int(spread.min() if 2 * rare < len(shingles) else shingles[0])
+
+    def meeting(text: pa.Array) -> pa.Array:
         pieces = text_slices(pa.RecordBatch.from_arrays([text], ["text"]), 0)
-        return pa.array([int(s[0]) if len(s) else None for piece in pieces for s in shingle_sets(piece.column(0), common.value)], pa.int64())
+        return pa.array([pick(s) if len(s) else None for piece in pieces for s in shingle_sets(piece.column(0), common.value)], pa.int64())
 
-    first.__annotations__ = {"text": pa.Array, "return": pa.Array}
-    return F.arrow_udf(first, "long")
+    meeting.__annotations__ = {"text": pa.Array, "return": pa.Array}
+    return F.arrow_udf(meeting, "long")
 
 
 def _read_sets(common: Broadcast):
@@ -163,24 +229,48 @@ def _read_sets(common: Broadcast):
     return read
 
 
-def qualifying_groups(groups: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of groups that share enough tokens to hold similar documents.
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` between the documents of an opened group and those sent to it, which follow them (``asks``)."""
+    target, group, names = None, None, []
+    for batch in batches:
+        links = []
+        for at, asks, doc, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                        batch.column(2).to_pylist(), batch.column(3), strict=True):
+            shingles = found.values.to_numpy()
+            if at != target:
+                target, group, names = at, Group(shingles), []
+            if asks:
+                links += [(doc, names[i]) for i in group.linked(shingles)]
+            else:
+                group.add(doc, shingles)
+                names.append(doc)
+        columns = zip(*links, strict=True) if links else [[], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+
+def qualifying_groups(groups: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``small, large`` of groups that share enough tokens to hold similar documents.
 
     Documents of m and n shingles, m <= n, that are similar share at least
     ``4/9 m - 16/45 n`` of the stored tokens (for 80 percent); sizes within a group vary, so its extremes count.
     """
     matrix = groups.where(F.size("tokens") > 0).select("group", F.explode("tokens").alias("token"))
-    sizes = groups.groupBy("group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    in_groups = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    # Most tokens belong to one group; only the others are written and joined.
+    matrix = materialize(matrix.withColumn("in_groups", in_groups).where("in_groups > 1").drop("in_groups").distinct(), folder)
+    sizes = groups.groupBy("group").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count_if("member").alias("docs"))
     shared = (
         matrix.alias("a").join(matrix.alias("b"), "token")
         .where(F.col("a.group") < F.col("b.group"))
         .groupBy(F.col("a.group").alias("a"), F.col("b.group").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     )
     part = SIMILAR / (100 + SIMILAR)
-    sized = shared.join(sizes.toDF("a", "a_least", "a_most"), "a").join(sizes.toDF("b", "b_least", "b_most"), "b")
+    sized = shared.join(sizes.toDF("a", "a_least", "a_most", "a_docs"), "a").join(sizes.toDF("b", "b_least", "b_most", "b_docs"), "b")
     bound = F.least(*[part * F.col(f"{x}_least") - (SIMILAR / 100 - part) * F.col(f"{y}_most") for x, y in ("ab", "ba")])
     fits = [F.col(f"{x}_most") * 100 >= SIMILAR * F.col(f"{y}_least") for x, y in ("ab", "ba")]
-    return sized.where((F.col("shared") > bound) & fits[0] & fits[1]).select("a", "b")
+    return sized.where((F.col("shared") > bound) & fits[0] & fits[1]).select(
+        F.when(F.col("a_docs") <= F.col("b_docs"), F.col("a")).otherwise(F.col("b")).alias("small"),
+        F.when(F.col("a_docs") <= F.col("b_docs"), F.col("b")).otherwise(F.col("a")).alias("large"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -221,45 +311,33 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(worded)
     common = spark.sparkContext.broadcast(common_shingles(rows, "text"))
 
-    order = ("first", "doc_id")
-    near = rows.withColumn("first", _first_shingle(common)("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    groups = materialize(near.select("doc_id", "text").mapInArrow(
-        _form_groups(common), "doc_id long, size long, doc long, group long, member boolean, tokens array<long>"), f"{folder}/groups")
-
-    pairs = materialize(qualifying_groups(groups), f"{folder}/pairs")
-    members = groups.where("member").select("group", "doc", "size").distinct()
-    opened = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
-    wanted = groups.where("member").join(opened, "group", "left_semi").groupBy("doc").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(
-        rows.join(sized_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi").select("text")
-        .mapInArrow(_read_sets(common), "doc long, shingles array<long>").dropDuplicates(["doc"]), f"{folder}/sets")
-
-    def links(candidates: DataFrame) -> DataFrame:
-        """Groups ``a, b`` of those candidate documents ``x, y`` that are similar."""
-        found = candidates.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
-        shared = F.size(F.array_intersect("x_set", "y_set"))
-        union = F.size("x_set") + F.size("y_set") - shared
-        return found.where(100 * shared >= SIMILAR * union).select("a", "b").distinct()
-
-    by_leader = materialize(links(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y"))), f"{folder}/by-leader")
-    joined = connected(by_leader, f"{folder}/leaders")
-
-    def component(name: str) -> DataFrame:
-        return joined.toDF(name, f"{name}_component")
-
-    apart = pairs.join(component("a"), "a", "left").join(component("b"), "b", "left").where(
-        F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
-    fits = [F.col(f"{x}_size") * 100 >= SIMILAR * F.col(f"{y}_size") for x, y in ("xy", "yx")]
-    documents = apart.select("a", "b").join(members.toDF("a", "x", "x_size"), "a").join(
-        members.toDF("b", "y", "y_size"), "b").where(fits[0] & fits[1] & ((F.col("x") != F.col("a")) | (F.col("y") != F.col("b"))))
-    merged = connected(by_leader.unionByName(links(documents.select("a", "b", "x", "y"))), f"{folder}/documents")
-
-    least = groups.groupBy("group").agg(F.min("doc_id").alias("least"))
-    of_group = least.join(merged.withColumnRenamed("node", "group"), "group", "left").withColumn(
-        "component", F.coalesce("component", "group"))
-    smallest = of_group.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = of_group.join(smallest, "component").select("group", "component_id")
-    linked = groups.select("doc_id", "size", "group").join(named, "group").select(
+    order = ("meeting", "doc_id")
+    near = rows.withColumn("meeting", _meeting_shingle(common)("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    groups = materialize(near.select("meeting", "doc_id", "text").mapInArrow(
+        _form_groups(common), "doc_id long, size long, doc long, group long, member boolean, tokens array<long>, links array<long>"),
+        f"{folder}/groups")
+
+    pairs = materialize(qualifying_groups(groups, f"{folder}/matrix"), f"{folder}/pairs")
+    opened = pairs.select(F.explode(F.array("small", "large")).alias("group")).distinct()
+    members = groups.where("member").join(opened, "group", "left_semi").groupBy("group", "doc").agg(F.min("doc_id").alias("doc_id"))
+    members = materialize(members, f"{folder}/members")
+    wanted = sized_broadcast(members.select("doc_id").distinct())
+    sets = rows.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+        _read_sets(common), "doc long, shingles array<long>").dropDuplicates(["doc"])
+    members = materialize(members.select("group", "doc").join(sets, "doc"), f"{folder}/sets")
+
+    held = members.join(pairs.select(F.col("large").alias("group")).distinct(), "group", "left_semi").select(
+        F.col("group").alias("large"), F.lit(False).alias("asks"), "doc", "shingles")
+    sent = members.join(pairs.withColumnRenamed("small", "group"), "group").select("large", F.lit(True).alias("asks"), "doc", "shingles")
+    across = held.unionByName(sent).repartition("large").sortWithinPartitions("large", "asks").mapInArrow(_compare, "a long, b long")
+    within = groups.select(F.col("doc").alias("a"), F.explode("links").alias("b"))
+    joined = connected(within.unionByName(across), folder)
+
+    least = groups.groupBy("doc").agg(F.min("doc_id").alias("least")).join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+    least = least.withColumn("component", F.coalesce("component", "doc"))
+    smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = least.select("doc", "component").join(smallest, "component").select("doc", "component_id")
+    linked = groups.select("doc_id", "size", "doc").join(named, "doc").select(
         F.col("doc_id").alias(key), F.col("size").alias("n_shingles"), "component_id")
     alone = docs.where(~worded).select(key, F.lit(0).cast("long").alias("n_shingles"), F.col(key).alias("component_id"))
     return linked.unionByName(alone)
