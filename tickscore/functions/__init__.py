@@ -1,45 +0,0 @@
-"""Column expressions: payload codecs, the tiered score, times and names."""
-
-from tickscore.functions.names import (
-    DEFAULT_STRATEGIES,
-    PAIR_TOPIC,
-    input_topic,
-    input_topics,
-    normalize_strategies,
-    output_topic,
-    subscribe_pattern,
-)
-from tickscore.functions.payloads import (
-    decode_reading,
-    decode_score,
-    is_json_object,
-    pair_json,
-    reading_json,
-    score_json,
-    utf8_text,
-)
-from tickscore.functions.scoring import DEFAULT_TIERS, Tier, tier_name, tiered_score
-from tickscore.functions.times import millis_to_time, wall_clock_millis
-
-__all__ = [
-    "DEFAULT_STRATEGIES",
-    "DEFAULT_TIERS",
-    "PAIR_TOPIC",
-    "Tier",
-    "decode_reading",
-    "decode_score",
-    "input_topic",
-    "input_topics",
-    "is_json_object",
-    "millis_to_time",
-    "normalize_strategies",
-    "output_topic",
-    "pair_json",
-    "reading_json",
-    "score_json",
-    "subscribe_pattern",
-    "tier_name",
-    "tiered_score",
-    "utf8_text",
-    "wall_clock_millis",
-]

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # A reading is {"strategy": STRING, "value": INT, "ts": BIGINT}.  The strategy
 # is read as a VARIANT so that a JSON number or object in that field can be
 # told apart from a JSON string (a plain STRING field would turn 5 into "5").
-READING_PAYLOAD_SCHEMA = "strategy VARIANT, value INT, ts BIGINT"
+READING_PAYLOAD_SCHEMA = "struct<strategy:variant,value:int,ts:bigint>"
 
 # A score is {"result": INT, "ts": BIGINT}.
-SCORE_PAYLOAD_SCHEMA = "result INT, ts BIGINT"
+SCORE_PAYLOAD_SCHEMA = "struct<result:int,ts:bigint>"
 
 # Characters JSON allows around a document.
 _JSON_WHITESPACE = " \t\n\r"
@@ -30,17 +30,23 @@ def utf8_text(binary: Column | str) -> Column:
 
 
 def looks_like_object(text: Column) -> Column:
-    """Cheap necessary test that text is one JSON object: it must end in '}'.
-
-    ``from_json`` stops after the first complete value, so this rejects text
-    with trailing content after the object.
-    """
+    """Cheap necessary test that text is one JSON object: it must end in '}'."""
     return F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one complete JSON object, else False (never NULL)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & looks_like_object(text), F.lit(False))
+# Spark's parser is lenient by default; these forms are not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json_object(text: Column, schema: str) -> Column:
+    """Text parsed as one complete JSON object of the given type, NULL if it is anything else.
+
+    The parser stops after the first complete value.  Read as the content of
+    an array, text that goes on after the object gives an error or a second element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
+    single = F.filter(F.array(parsed), lambda values: F.size(values) == 1)
+    return F.when(looks_like_object(text), F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 
 def parse_reading_json(text: Column) -> Column:
@@ -49,7 +55,7 @@ def parse_reading_json(text: Column) -> Column:
     Project this once and take the fields from it with ``reading_fields``:
     the parser then runs once per message.
     """
-    return F.when(looks_like_object(text), F.from_json(text, READING_PAYLOAD_SCHEMA))
+    return parse_json_object(text, READING_PAYLOAD_SCHEMA)
 
 
 def reading_fields(parsed: Column) -> dict[str, Column]:
@@ -73,7 +79,7 @@ def decode_reading(text: Column) -> dict[str, Column]:
 
 def parse_score_json(text: Column) -> Column:
     """The score payload as one struct column (NULL when the text is not one JSON object)."""
-    return F.when(looks_like_object(text), F.from_json(text, SCORE_PAYLOAD_SCHEMA))
+    return parse_json_object(text, SCORE_PAYLOAD_SCHEMA)
 
 
 def decode_score(text: Column) -> dict[str, Column]:

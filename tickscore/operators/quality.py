@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickscore.functions.names import DEFAULT_STRATEGIES
 from tickscore.functions.payloads import (
-    decode_reading,
-    is_json_object,
+    parse_json_object,
     parse_reading_json,
     reading_fields,
     utf8_text,
@@ -33,10 +32,17 @@ def _reason(key: Column, value: Column, is_object: Column, fields: dict[str, Col
     )
 
 
-def validation_reason(key: Column, value: Column, valid_labels=DEFAULT_STRATEGIES) -> Column:
-    """The first failing check of a reading message, or 'ok'."""
-    text = utf8_text(value)
-    return _reason(key, value, is_json_object(text), decode_reading(text), valid_labels)
+def with_reasons(messages: DataFrame, valid_labels=DEFAULT_STRATEGIES) -> DataFrame:
+    """Reading messages with typed fields ``_strategy, _value, _ts`` and ``reason``: the first failing check or 'ok'.
+
+    The payload is parsed once; fields and reason both come from that parse.
+    """
+    parsed = messages.withColumn("_payload", parse_reading_json(utf8_text("value")))
+    fields = reading_fields(F.col("_payload"))
+    reason = _reason(F.col("key"), F.col("value"), F.col("_payload").isNotNull(), fields, valid_labels)
+    typed = F.struct(*[c.alias(f"_{n}") for n, c in fields.items()], reason.alias("reason"))
+    # The one-row generator keeps later filters from being moved down and parsing again.
+    return parsed.select(*messages.columns, F.inline(F.array(typed)))
 
 
 def classify_messages(messages: DataFrame, valid_labels=DEFAULT_STRATEGIES) -> DataFrame:
@@ -48,19 +54,7 @@ def classify_messages(messages: DataFrame, valid_labels=DEFAULT_STRATEGIES) -> D
     quarantined one keeps its raw ``raw_key``/``raw_value`` bytes for repair.
     So a later shuffle or write carries payload bytes only for bad messages.
     """
-    text = utf8_text("value")
-    parsed = messages.select(
-        *MESSAGE_COLUMNS,
-        parse_reading_json(text).alias("_payload"),
-        is_json_object(text).alias("_is_object"),
-    )
-    fields = reading_fields(F.col("_payload"))
-    reasoned = parsed.select(
-        *MESSAGE_COLUMNS,
-        *[c.alias(f"_{n}") for n, c in fields.items()],
-        _reason(F.col("key"), F.col("value"), F.col("_is_object"), {n: F.col(f"_{n}") for n in fields},
-                valid_labels).alias("reason"),
-    )
+    reasoned = with_reasons(messages.select(*MESSAGE_COLUMNS), valid_labels)
     ok = F.col("reason") == "ok"
     return reasoned.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"), "timestampType", "reason",
@@ -75,7 +69,7 @@ def classify_messages(messages: DataFrame, valid_labels=DEFAULT_STRATEGIES) -> D
     )
 
 
-_CANONICAL_KEY = r"^user-[0-9]+$"
+_CANONICAL_KEY = r"\Auser-[0-9]+\z"
 
 
 def key_class(key_text: Column) -> Column:
@@ -123,11 +117,11 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text("value")
     kinds = F.transform(
-        F.map_entries(F.from_json(text, "map<string,variant>")),
+        F.map_entries(parse_json_object(text, "map<string,variant>")),
         lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")),
     )
     with_kinds = messages.select("topic", "partition", "offset", text.alias("_text"),
-                                 F.when(is_json_object(text), kinds).alias("_kinds"))
+                                 kinds.alias("_kinds"))
     needs_text = F.exists(F.col("_kinds"), lambda k: _is_non_integer_kind(k["kind"]))
     number_text = F.when(needs_text, F.map_entries(F.from_json(F.col("_text"), "map<string,string>")))
     fields = F.when(

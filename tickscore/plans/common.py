@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.routing import keep_strategies, select_input_topics, with_score
 from tickscore.sources.logs import one_per_message, read_reading_log, read_score_log
 from tickscore.session import work_root
-from tickscore.sources.sinks import write_topics
+from tickscore.sources.sinks import topic_records, write_topics
 
 # A side is broadcast only when a count shows it has at most this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -71,21 +73,32 @@ def materialize(df: DataFrame, folder: str, partition_by: Iterable[str] = ()) ->
     """Write ``df`` as Parquet to ``folder`` and return a DataFrame reading it back.
 
     The read-back cuts the lineage, so a lost executor later recomputes from
-    the written files rather than from the raw logs.
+    the written files rather than from the raw logs.  Its schema is given, so
+    a result without rows reads back as an empty table.
     """
     writer = df.write.mode("overwrite")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_if_exists(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table in ``folder``, or None if the folder does not exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def publish_topics(spark: SparkSession, df: DataFrame, root: str, headers: Iterable[str] = ()) -> DataFrame:
     """Write ``topic, key, value`` rows (plus header columns) to per-topic folders; read them back as text."""
     headers = list(headers)
     write_topics(df, root, headers=headers, mode="append")
-    back = spark.read.parquet(root)
+    back = spark.read.schema(topic_records(df, headers).schema).parquet(root)
     return back.select(
         *headers,
         "topic",

@@ -14,7 +14,7 @@ from tickscore.operators.offsets import (
     query_topic_table,
     regressions,
 )
-from tickscore.operators.quality import classify_messages, key_class, payload_fields, validation_reason
+from tickscore.operators.quality import classify_messages, key_class, payload_fields, with_reasons
 from tickscore.operators.windows import prior_maximum
 from tickscore.plans.common import materialize, shared, sized_broadcast
 from tickscore.session import new_run_folder
@@ -57,10 +57,9 @@ def validate_readings(spark: SparkSession, base: str, output: str | None = None)
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Messages per topic and validation reason, with distinct keys and the share of the topic."""
-    raw = read_reading_log(spark, base)
     reasons = one_per_message(
-        raw.select("topic", "partition", "offset", utf8_text("key").alias("key"),
-                   validation_reason(F.col("key"), F.col("value")).alias("reason"))
+        with_reasons(read_reading_log(spark, base).select("topic", "partition", "offset", "key", "value"))
+        .select("topic", "partition", "offset", utf8_text("key").alias("key"), "reason")
     )
     counts = reasons.groupBy("topic", "reason").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("keys")

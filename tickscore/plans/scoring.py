@@ -14,12 +14,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscore.functions.names import input_topics, normalize_strategies
+from tickscore.functions.names import input_topics, normalize_strategies, output_topic
 from tickscore.functions.payloads import utf8_text
+from tickscore.functions.times import floor_div
 from tickscore.operators.decode import decode_readings, parse_readings, parse_scores
-from tickscore.operators.offsets import next_commits, resume_points
+from tickscore.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, next_commits, resume_points
 from tickscore.operators.routing import keep_strategies, route_scores, select_input_topics, with_score
-from tickscore.plans.common import materialize, scored_readings, sized_broadcast
+from tickscore.plans.common import materialize, read_if_exists, scored_readings, sized_broadcast
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
     COMMITS_TABLE,
@@ -29,7 +30,7 @@ from tickscore.sources.logs import (
     read_score_log,
     read_table,
 )
-from tickscore.sources.sinks import write_topics
+from tickscore.sources.sinks import topic_records
 
 SRC_COLUMNS = ("src_topic", "src_partition", "src_offset")
 ROUTED_COLUMNS = (*SRC_COLUMNS, "topic", "key", "value")
@@ -73,18 +74,6 @@ def route(spark: SparkSession, base: str, strategies: Iterable[str] | str | None
     return route_scores(scored_readings(spark, base, strategies))
 
 
-def _publish(spark: SparkSession, routed: DataFrame, folder: str) -> DataFrame:
-    """Write routed scores to ``<folder>/topics/topic=<S>_output`` and read them back as text."""
-    write_topics(routed, f"{folder}/topics", headers=SRC_COLUMNS, mode="append")
-    back = spark.read.parquet(f"{folder}/topics")
-    return back.select(
-        *SRC_COLUMNS,
-        "topic",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
-
-
 def run_scoring(
     spark: SparkSession,
     base: str,
@@ -92,56 +81,75 @@ def run_scoring(
     strategies: Iterable[str] | str | None = None,
     query: str | None = None,
     commits: DataFrame | None = None,
+    topics: Iterable[str] | str | None = None,
 ) -> DataFrame:
-    """One batch run of a scoring query that resumes from its committed positions.
-
-    Reads each ``<L>_input`` partition from the query's resume point (offset
-    0 without a commit), writes each score to its ``<S>_output`` folder under
-    ``folder``, then appends the new end offsets to ``<folder>/offset_commits``.
-    When ``commits`` is None the query's own progress table is used, so
-    running again skips what an earlier run published.  Progress is written
-    only after the outputs, so a failed run is repeated, never skipped.
+    """One batch run of a scoring query that resumes from its committed positions; returns what it published.
+
+    Reads the ``<L>_input`` topic of every label in ``topics`` (by default the
+    ``strategies``) from the query's resume point on, and publishes the readings
+    whose payload strategy is in ``strategies``.  ``commits`` are positions to start
+    from when ``folder`` holds none yet.
+
+    Runs are numbered.  A run writes its scores to ``<folder>/topics/run=<n>`` and then,
+    as its commit, its new end offsets to ``<folder>/offset_commits/run=<n>``.  After a
+    failure between the two the next run has the same number and overwrites
+    the scores, so no message is skipped or published twice.
     """
     labels = normalize_strategies(strategies)
     query = query or "score_" + "".join(labels)
-    progress = f"{folder}/offset_commits"
-    if commits is None:
-        try:
-            commits = spark.read.parquet(progress)
-        except Exception:  # no progress table yet: a first run
-            commits = None
+    own = read_if_exists(spark, f"{folder}/offset_commits", f"{COMMIT_SCHEMA}, run INT")
+    run = 0
+    if own is not None:
+        last = own.agg(F.max("run")).first()[0]
+        run = 0 if last is None else last + 1
+        commits = own.drop("run") if commits is None else own.drop("run").unionByName(commits.select(*COMMIT_COLUMNS))
     if commits is None:
         # A first run reads everything; an empty table needs no size check to broadcast.
         points = F.broadcast(spark.createDataFrame([], "topic STRING, partition INT, resume_offset BIGINT"))
     else:
         points = sized_broadcast(resume_points(commits, query))
 
-    messages = read_reading_log(spark, base).where(F.col("topic").isin(input_topics(labels)))
+    wanted = input_topics(labels if topics is None else normalize_strategies(topics))
+    messages = read_reading_log(spark, base).where(F.col("topic").isin(wanted))
     unread = (
         messages.join(points, ["topic", "partition"], "left")
         .where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0).cast("long")))
         .drop("resume_offset")
     )
     decoded = keep_strategies(one_per_message(decode_readings(unread)), labels)
-    published = _publish(spark, route_scores(with_score(decoded)), folder)
+    records = topic_records(route_scores(with_score(decoded)), SRC_COLUMNS)
+    published = materialize(records, f"{folder}/topics/run={run}", partition_by=["topic"])
 
     # A maximum ignores copies, so the end offsets need no de-duplication.
-    next_commits(unread.select("topic", "partition", "offset"), query).write.mode("append").parquet(progress)
-    return published
+    ends = next_commits(unread.select("topic", "partition", "offset"), query)
+    ends.write.mode("overwrite").parquet(f"{folder}/offset_commits/run={run}")
+    return published.select(
+        *SRC_COLUMNS, "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
 
+def score_and_route(
+    spark: SparkSession, base: str, strategies: Iterable[str] | str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Score the unread readings of the requested strategies' input topics and publish them to ``<S>_output``.
+
+    ``folder`` holds the outputs and the progress; called again with the same
+    one, only new messages are read.  Without it, a new folder is used and everything is read.
+    """
+    return run_scoring(spark, base, folder or new_run_folder(spark, "score_and_route"), strategies)
 
-def score_and_route(spark: SparkSession, base: str, strategies: Iterable[str] | str | None = None) -> DataFrame:
-    """Score every reading of the requested strategies' input topics and publish it to ``<S>_output``."""
-    return run_scoring(spark, base, new_run_folder(spark, "score_and_route"), strategies)
 
+def resume_scoring_after_stop(
+    spark: SparkSession, base: str, query: str = "score_ABCD", folder: str | None = None
+) -> DataFrame:
+    """Restart a stopped scoring query from its committed positions and score only unread messages.
 
-def resume_scoring_after_stop(spark: SparkSession, base: str, query: str = "score_ABCD") -> DataFrame:
-    """Restart a stopped scoring query from its committed positions and score only unread messages."""
+    Progress made here is kept in ``folder`` and takes precedence over the ``offset_commits`` table.
+    """
     if not query.startswith("score_"):
         raise ValueError("a scoring query is named score_<labels>")
     labels = list(query[len("score_"):])
     commits = read_table(spark, base, COMMITS_TABLE)
-    return run_scoring(spark, base, new_run_folder(spark, "resume_scoring"), labels, query, commits)
+    return run_scoring(spark, base, folder or new_run_folder(spark, "resume_scoring"), labels, query, commits)
 
 
 DEFAULT_BACKFILL_START = datetime(2024, 3, 6, tzinfo=timezone.utc)
@@ -169,8 +177,7 @@ def backfill_rows(
     """
     lo, hi = _millis(start), _millis(end)
     scored = scored_readings(spark, base, strategies).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    hour = F.call_function("div", F.col("ts"), F.lit(_HOUR_MS).cast("long")).alias("hour")
-    return route_scores(scored.withColumn("hour", hour), "ts", "hour")
+    return route_scores(scored.withColumn("hour", floor_div(F.col("ts"), _HOUR_MS)), "ts", "hour")
 
 
 def backfill_scores_time_range(
@@ -185,31 +192,31 @@ def backfill_scores_time_range(
 
     The output is a Parquet table partitioned by ``topic`` and event ``hour``
     (epoch hour of the score's ``ts``).  Only hours that overlap the range are
-    rewritten (dynamic partition overwrite); inside a partly covered hour the
-    rows outside the range are kept.  Without ``output`` a fresh folder in the
-    work root is used.  Returns the rows of the range as now stored.
+    rewritten.  In them, rows stay if they lie outside the range or come from a
+    topic or strategy that is not scored again; an hour left without rows is emptied.
+    Without ``output`` a fresh folder in the work root is used.  Returns
+    the rows of the range as now stored.
     """
     output = output or f"{new_run_folder(spark, 'backfill')}/scores"
+    labels = normalize_strategies(strategies)
     lo, hi = _millis(start), _millis(end)
-    fresh = backfill_rows(spark, base, start, end, strategies)
-    first_hour, last_hour = lo // _HOUR_MS, (hi - 1) // _HOUR_MS
-    try:
-        existing = spark.read.parquet(output).where(F.col("hour").between(first_hour, last_hour))
-        kept = existing.where(F.col("ts").isNull() | (F.col("ts") < lo) | (F.col("ts") >= hi))
-        merged = kept.unionByName(fresh, allowMissingColumns=False)
-    except Exception:  # no output table yet
-        merged = fresh
+    fresh = backfill_rows(spark, base, start, end, labels)
+    existing = read_if_exists(spark, output, fresh.schema)
+    hours = F.col("hour").between(lo // _HOUR_MS, (hi - 1) // _HOUR_MS)
+    merged = fresh
+    if existing is not None:
+        replaced = ((F.col("ts") >= lo) & (F.col("ts") < hi) & F.col("src_topic").isin(input_topics(labels))
+                    & F.col("topic").isin([output_topic(label) for label in labels]))
+        merged = existing.where(hours & ~F.coalesce(replaced, F.lit(False))).unionByName(fresh)
     # Stage first: a job may not overwrite partitions it is still reading.
-    staged = f"{output}.staged-{lo}-{hi}"
-    merged.write.mode("overwrite").partitionBy("topic", "hour").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "hour")
-        .parquet(output)
-    )
-    stored = spark.read.parquet(output)
+    staged = materialize(merged, f"{new_run_folder(spark, 'backfill')}/staged", partition_by=["topic", "hour"])
+    if existing is not None:
+        parts = ["topic", "hour"]
+        emptied = existing.where(hours).select(*parts).distinct().join(staged.select(*parts).distinct(), parts, "left_anti")
+        for part in emptied.collect():  # at most one row per output topic and hour of the range
+            staged.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{output}/topic={part.topic}/hour={part.hour}")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "hour").parquet(output)
+    stored = spark.read.schema(fresh.schema).parquet(output)
     return stored.where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*ROUTED_COLUMNS)
 
 

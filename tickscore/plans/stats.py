@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickscore.functions.times import MINUTE_MS, floor_div, utc_date
 from tickscore.operators.windows import trailing_totals
-from tickscore.plans.common import materialize, scored_readings
+from tickscore.plans.common import materialize, read_if_exists, scored_readings, sized_broadcast
 from tickscore.session import new_run_folder
 
 
@@ -104,20 +104,35 @@ def merge_latest(state: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_scores(as_readings.unionByName(fresh))
 
 
+STATE_SCHEMA = ("key STRING, strategy STRING, ts BIGINT, result INT, src_topic STRING, src_partition INT, "
+                "src_offset BIGINT, broker_time TIMESTAMP")
+
+
 def latest_score_per_key(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
-    """The current-state table of each key's newest score per strategy.
+    """Update the current-state table of each key's newest score per strategy, and return it.
 
-    With an existing ``state`` table the newly scored readings are folded
-    into it (an upsert keyed by key and strategy); the new version is written
-    beside it and returned.
+    ``state`` is the table's folder; without one, a new table is made.  An
+    update reads only the messages past the offsets the table has seen.  It
+    writes the table's next version and then its new offsets, which make the
+    version current; a failed update leaves the current one in force and is repeated.
     """
+    state = state or f"{new_run_folder(spark, 'latest_score_per_key')}/state"
+    seen = read_if_exists(spark, f"{state}/offsets", "topic STRING, partition INT, end_offset BIGINT, version INT")
+    version = None if seen is None else seen.agg(F.max("version")).first()[0]
     scored = _scored(spark, base)
-    folder = new_run_folder(spark, "latest_score_per_key")
-    if state is None:
-        merged = latest_scores(scored)
+    if version is None:
+        merged, following, ends = latest_scores(scored), 0, None
     else:
-        merged = merge_latest(spark.read.parquet(state), scored)
-    return materialize(merged, f"{folder}/state").select(*LATEST_COLUMNS)
+        following, ends = version + 1, seen.where(F.col("version") == version).drop("version")
+        fresh = scored.join(sized_broadcast(ends), ["topic", "partition"], "left").where(
+            F.col("offset") >= F.coalesce("end_offset", F.lit(0))).drop("end_offset")
+        merged = merge_latest(spark.read.schema(STATE_SCHEMA).parquet(f"{state}/version={version}"), fresh)
+    updated = materialize(merged, f"{state}/version={following}")
+    # From the same read as the scores, so that messages arriving meanwhile are left to the next update.
+    log = scored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    reached = log if ends is None else log.unionByName(ends).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+    reached.write.mode("overwrite").parquet(f"{state}/offsets/version={following}")
+    return updated.select(*LATEST_COLUMNS)
 
 
 ROLLING_WINDOW_MS = 5 * MINUTE_MS

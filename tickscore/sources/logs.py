@@ -34,26 +34,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# A scan is spread only when it has at most this many splits (a few GB at the
-# default 128 MB split size), so a large table is never reshuffled for it.
-SPREAD_MAX_SPLITS = 64
-
-
-def spread_small_scan(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> DataFrame:
-    """Spread a small scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file is split by row groups, so a small file with one row group
-    is read - and its JSON parsed - by a single task.  When the scan has fewer
-    partitions than the default parallelism (and at most ``max_splits``), rows
-    are dealt round-robin over the cores.  Anything larger is read as it is:
-    its own splits already spread the parsing, and reshuffling raw payloads
-    would cost more than it saves.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= max_splits:
-        return df.repartition(cores)
-    return df
+# Session setting: into how many partitions the rows of each log are dealt after reading.
+SCAN_PARTITIONS = "tickscore.scanPartitions"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,8 +43,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A message log; its scan is spread over all cores when it has too few splits (payload parsing is per row)."""
-    return spread_small_scan(read_table(spark, base, name))
+    """A message log.
+
+    Spark reads a Parquet file in as many tasks as it has row groups.  For logs
+    stored in a few large ones, the session setting ``tickscore.scanPartitions``
+    deals the rows out again before their payloads are parsed; unset, rows stay where they are read.
+    """
+    log = read_table(spark, base, name)
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return log.repartition(int(partitions)) if partitions else log
 
 
 def read_reading_log(spark: SparkSession, base: str) -> DataFrame:
