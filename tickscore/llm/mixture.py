@@ -65,7 +65,7 @@ def source_targets(
 
 def due_time(part: Column, ramp: Column) -> Column:
     """The time t at which a source has given ``part`` of its target: t + ramp * (t^2 - t) = part, solved for t."""
-    return 2 * part / (1 - ramp + F.sqrt(F.pow(1 - ramp, F.lit(2)) + 4 * ramp * part))
+    return F.coalesce(F.try_divide(2 * part, 1 - ramp + F.sqrt(F.pow(1 - ramp, F.lit(2)) + 4 * ramp * part)), F.lit(0.0))
 
 
 def place(
