@@ -35,7 +35,7 @@ def document_mixture(spark: SparkSession, base: str) -> DataFrame:
     """How many words a weighted mix takes of every document, in training order."""
     docs = read_table(spark, base, "documents")
     placed = mixture.place(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), F.col("size"))
-    return placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last()).select(
+    return placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id").select(
         "doc_id", "size", "source_size", "target", "taken", "positions")
 
 
