@@ -19,7 +19,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _BLOCK = 1 << 20  # bytes hashed at once
 _BASE = 0x9E3779B97F4A7C17
-_U64 = (1 << 64) - 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
