@@ -44,6 +44,7 @@ JOBS = {
     "quarantine_summary": logs.quarantine_summary,
     "dedupe_replayed_rows": logs.dedupe_replayed_rows,
     "dedupe_replayed_rows_stream": streams.dedupe_replayed_rows_stream,
+    "archive_logs_with_restart": streams.archive_logs_with_restart,
     "dedupe_producer_retries": logs.dedupe_producer_retries,
     "key_hygiene_report": logs.key_hygiene_report,
     "payload_field_census": logs.payload_field_census,

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tickscore.plans import correlation, events, scoring
-from tickscore.plans.common import scored_readings
+from tickscore.plans import correlation, events, logs, scoring
+from tickscore.plans.common import read_log_once, scored_readings
 from tickscore.plans.streams import state_partitions
 from tickscore.streaming.jobs import read_log_stream, stream_pairs
 
@@ -46,6 +46,15 @@ def test_copies_are_removed_by_a_hash_aggregate_on_decoded_rows(spark, tiny_dir,
     assert plan.count("from_json(") == 1
 
 
+def test_log_reports_scan_once_and_shuffle_no_payloads(spark, tiny_dir, capsys):
+    lag = _plan(logs.consumer_lag(spark, tiny_dir), capsys)
+    assert lag.count("_messages.parquet]") == 2  # one scan of each log
+    resends = _plan(read_log_once(spark, tiny_dir, "reading_messages"), capsys)
+    assert "hashpartitioning" not in resends and "BroadcastHashJoin" in resends
+    summary = _plan(logs.quarantine_summary(spark, tiny_dir), capsys)
+    assert summary.count("from_json(") == 1
+
+
 def test_stream_join_has_state_cleanup_on_both_sides(spark, tiny_dir, capsys, tmp_path):
     with state_partitions(spark, 4):
         c = read_log_stream(spark, tiny_dir, file_glob="score_messages.parquet").where(F.col("topic") == "C_output")

@@ -13,7 +13,7 @@ from tickscore.functions.payloads import (
     utf8_text,
 )
 from tickscore.functions.times import millis_to_time
-from tickscore.sources.logs import MESSAGE_COLUMNS
+from tickscore.sources.logs import MESSAGE_COLUMNS, one_per_message
 
 # Validation reasons, in the order the checks run; the first failing check wins.
 REASONS = ("no_value", "bad_utf8", "bad_json", "no_key", "bad_strategy", "bad_value", "bad_ts", "ok")
@@ -110,7 +110,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """One row per message and top-level payload field: ``topic, partition, offset, field, json_type``.
 
     A value that is not one JSON object gives one row with field NULL and type
-    'invalid'.  The object is parsed as a map of variants, which gives each
+    'invalid'.  Copies of a message count once; they are removed while it is still one row.  The object is parsed as a map of variants, which gives each
     value's kind.  A variant stores 1.0 like 1 and very large integers like
     decimals, so only payloads holding such a number are parsed a second
     time, as a map of strings, to read the number's text.
@@ -134,4 +134,5 @@ def payload_fields(messages: DataFrame) -> DataFrame:
             ),
         ),
     ).otherwise(F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("json_type"))))
-    return with_kinds.select("topic", "partition", "offset", F.inline(fields))
+    once = one_per_message(with_kinds.select("topic", "partition", "offset", fields.alias("fields")))
+    return once.select("topic", "partition", "offset", F.inline("fields"))

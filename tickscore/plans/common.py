@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.routing import keep_strategies, select_input_topics, with_score
-from tickscore.sources.logs import one_per_message, read_reading_log, read_score_log
-from tickscore.session import work_root
+from tickscore.sources.logs import COORDINATES, MESSAGE_COLUMNS, one_per_message, read_reading_log, read_score_log, read_table
+from tickscore.session import new_run_folder
 from tickscore.sources.sinks import topic_records, write_topics
 
 # A side is broadcast only when a count shows it has at most this many rows.
@@ -20,15 +20,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it, for a plan that reads it twice.
+    """Write ``df`` once as Parquet to the shared work folder and read it back, for a plan that reads it twice.
 
     Without this, two branches consuming one decoded DataFrame would each scan
     and parse the log again (column pruning makes their subtrees differ, so
-    Spark cannot reuse the exchange).  The checkpoint also cuts the lineage:
-    after an executor loss, work restarts from the written rows.
+    Spark cannot reuse the exchange).
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, f"{new_run_folder(df.sparkSession, 'shared')}/rows")
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -94,6 +92,24 @@ def read_if_exists(spark: SparkSession, folder: str, schema: StructType | str) -
         raise
 
 
+def read_log_once(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A message log with each message once and all its columns, made without shuffling payloads.
+
+    Repeated coordinates are found from the three coordinate columns alone.  Of
+    those few messages, the row stored first (by file and row number) is kept;
+    their places are broadcast after a size check, and the log itself is only filtered.
+    """
+    coordinates, folder = list(COORDINATES), new_run_folder(spark, "copies")
+    rows = read_table(spark, base, name).select(
+        *MESSAGE_COLUMNS, F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    repeated = rows.groupBy(*coordinates).count().where("count > 1").select(*coordinates)
+    repeated = sized_broadcast(materialize(repeated, f"{folder}/coordinates"))
+    first = rows.join(repeated, coordinates).groupBy(*coordinates).agg(F.min("_place").alias("_first"))
+    first = sized_broadcast(materialize(first, f"{folder}/places"))
+    kept = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
+    return rows.join(first, coordinates, "left").where(kept).select(*MESSAGE_COLUMNS)
+
+
 def publish_topics(spark: SparkSession, df: DataFrame, root: str, headers: Iterable[str] = ()) -> DataFrame:
     """Write ``topic, key, value`` rows (plus header columns) to per-topic folders; read them back as text."""
     headers = list(headers)

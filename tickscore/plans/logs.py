@@ -16,12 +16,13 @@ from tickscore.operators.offsets import (
 )
 from tickscore.operators.quality import classify_messages, key_class, payload_fields, with_reasons
 from tickscore.operators.windows import prior_maximum
-from tickscore.plans.common import materialize, shared, sized_broadcast
+from tickscore.plans.common import materialize, read_log_once, shared, sized_broadcast
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
     CATALOG_TABLE,
     COMMITS_TABLE,
     MESSAGE_COLUMNS,
+    READINGS_TABLE,
     first_of_resends,
     one_per_message,
     read_all_messages,
@@ -73,7 +74,7 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_replayed_rows(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """The reading log with each message once (copies of a replayed segment removed), written as a table."""
-    clean = one_per_message(read_reading_log(spark, base)).select(*MESSAGE_COLUMNS)
+    clean = read_log_once(spark, base, READINGS_TABLE)
     output = output or f"{new_run_folder(spark, 'dedupe_replayed_rows')}/reading_messages"
     return materialize(clean, output).select(*MESSAGE_COLUMNS)
 
@@ -85,7 +86,7 @@ def dedupe_producer_retries(spark: SparkSession, base: str) -> DataFrame:
     partition, then the smaller offset.  Grouping compares the raw bytes, with
     NULL equal to NULL; partial aggregation collapses retries map-side.
     """
-    return first_of_resends(read_reading_log(spark, base))
+    return first_of_resends(read_log_once(spark, base, READINGS_TABLE))
 
 
 def strategy_topic_mismatch(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +105,7 @@ def strategy_topic_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, base: str) -> DataFrame:
     """Which top-level JSON fields and value types occur in each topic's payloads."""
-    fields = payload_fields(read_all_messages(spark, base)).distinct()
+    fields = payload_fields(read_all_messages(spark, base))
     return fields.groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -225,37 +226,19 @@ KNOWN_QUERIES = ("score_ABCD", "score_AB", "correlate_c_d")
 def consumer_lag(spark: SparkSession, base: str, queries=KNOWN_QUERIES) -> DataFrame:
     """Per stopped query and partition it reads: resume position, log end and messages still unread.
 
-    Log ends are maxima (copies cannot change them), so they come from a
-    partial aggregate over three pruned columns.  The per-partition positions
-    - query topics, commits in force, log ends - form a small table that is
-    broadcast after a size check; the log is then scanned once more, kept
-    only from each resume point on, and de-duplicated there, so only the
-    unread tail is shuffled.
+    One pass over the coordinates, with the commits in force broadcast after a
+    size check.  Messages already read fold into one row per partition before
+    the shuffle, so only the unread tail travels, where copies are folded too.
     """
     offsets = read_all_messages(spark, base).select("topic", "partition", "offset")
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
     wanted = F.broadcast(query_topic_table(spark, queries))
-    commits = latest_commits(read_table(spark, base, COMMITS_TABLE))
-    positions = sized_broadcast(
-        ends.join(wanted, "topic", "inner")
-        .join(commits, ["query", "topic", "partition"], "left")
-        .select(
-            "query", "topic", "partition",
-            F.coalesce(F.col("resume_offset"), F.lit(0).cast("long")).alias("resume_offset"),
-            "committed_at", "log_end",
-        )
-    )
-    unread = (
-        offsets.join(positions.select("query", "topic", "partition", "resume_offset"), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .select("query", "topic", "partition", "offset")
-        .distinct()
-    )
-    pending = unread.groupBy("query", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
-    return positions.join(pending, ["query", "topic", "partition"], "left").select(
-        "query", "topic", "partition", "resume_offset", "committed_at", "log_end",
-        F.coalesce(F.col("pending"), F.lit(0).cast("long")).alias("pending"),
-    )
+    commits = sized_broadcast(latest_commits(read_table(spark, base, COMMITS_TABLE)))
+    position = ["query", "topic", "partition", "resume_offset", "committed_at"]
+    read = offsets.join(wanted, "topic").join(commits, ["query", "topic", "partition"], "left").withColumn(
+        "resume_offset", F.coalesce("resume_offset", F.lit(0).cast("long")))
+    unread = F.when(F.col("offset") >= F.col("resume_offset"), F.col("offset"))
+    once = read.groupBy(*position, unread.alias("unread")).agg(F.max("offset").alias("last"))
+    return once.groupBy(*position).agg((F.max("last") + 1).alias("log_end"), F.count("unread").alias("pending"))
 
 
 # --- event time versus arrival ------------------------------------------------------------------

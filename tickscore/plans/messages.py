@@ -16,16 +16,17 @@ from tickscore.functions.payloads import score_json, utf8_text
 from tickscore.functions.scoring import DEFAULT_TIERS, tier_name
 from tickscore.operators.decode import decode_readings
 from tickscore.operators.pairs import pair_messages
-from tickscore.plans.common import scored_readings
+from tickscore.plans.common import read_log_once, scored_readings
 from tickscore.plans.correlation import c_d_pairs
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
     MESSAGE_COLUMNS,
+    READINGS_TABLE,
+    SCORES_TABLE,
     first_of_resends,
     one_per_message,
     read_all_messages,
     read_reading_log,
-    read_score_log,
 )
 from tickscore.sources.sinks import read_topics_as_text, write_topic
 
@@ -49,10 +50,8 @@ def source_topic_pattern(spark: SparkSession, base: str, strategies: Iterable[st
 
 def decode_envelope(spark: SparkSession, base: str) -> DataFrame:
     """Every message of both logs once, as key text and value text with its coordinates; broker metadata dropped."""
-    messages = read_all_messages(spark, base).select(
-        "topic", "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("text")
-    )
-    return one_per_message(messages)
+    messages = read_log_once(spark, base, READINGS_TABLE).unionByName(read_log_once(spark, base, SCORES_TABLE))
+    return messages.select("topic", "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("text"))
 
 
 def tier_predicates(spark: SparkSession, base: str) -> DataFrame:
@@ -84,4 +83,4 @@ def dedupe_score_retries(spark: SparkSession, base: str) -> DataFrame:
     As for producer retries: the first copy has the earliest broker time, then
     the smaller partition and offset; ``copies`` counts the group.
     """
-    return first_of_resends(read_score_log(spark, base))
+    return first_of_resends(read_log_once(spark, base, SCORES_TABLE))

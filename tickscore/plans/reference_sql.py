@@ -309,6 +309,9 @@ DEDUPE_REPLAYED_ROWS = """
 SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
 FROM reading_messages"""
 
+ARCHIVE_LOGS = _with(ALL_MESSAGES_CTE) + """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM allm"""
+
 DEDUPE_PRODUCER_RETRIES = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM reading_messages),
 r AS (SELECT *, row_number() OVER (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset") AS rn,
@@ -524,6 +527,7 @@ def reference_queries() -> dict[str, str]:
         "quarantine_summary": QUARANTINE_SUMMARY,
         "dedupe_replayed_rows": DEDUPE_REPLAYED_ROWS,
         "dedupe_replayed_rows_stream": DEDUPE_REPLAYED_ROWS,
+        "archive_logs_with_restart": ARCHIVE_LOGS,
         "dedupe_producer_retries": DEDUPE_PRODUCER_RETRIES,
         "key_hygiene_report": KEY_HYGIENE_REPORT,
         "payload_field_census": PAYLOAD_FIELD_CENSUS,

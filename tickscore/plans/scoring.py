@@ -20,12 +20,13 @@ from tickscore.functions.times import floor_div
 from tickscore.operators.decode import decode_readings, parse_readings, parse_scores
 from tickscore.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, next_commits, resume_points
 from tickscore.operators.routing import keep_strategies, route_scores, select_input_topics, with_score
-from tickscore.plans.common import materialize, read_if_exists, scored_readings, sized_broadcast
+from tickscore.plans.common import materialize, read_if_exists, read_log_once, scored_readings, sized_broadcast
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import (
     COMMITS_TABLE,
+    READINGS_TABLE,
+    SCORES_TABLE,
     one_per_message,
-    read_all_messages,
     read_reading_log,
     read_score_log,
     read_table,
@@ -222,16 +223,9 @@ def backfill_scores_time_range(
 
 def extract_topic_text(spark: SparkSession, base: str, topic: str = "D_input", output: str | None = None) -> DataFrame:
     """One topic's messages as text with coordinates and broker time, written to a folder of its own."""
-    messages = read_all_messages(spark, base).where(F.col("topic") == topic)
-    text = one_per_message(
-        messages.select(
-            "topic",
-            "partition",
-            "offset",
-            F.col("timestamp").alias("broker_time"),
-            utf8_text("key").alias("key_text"),
-            utf8_text("value").alias("value_text"),
-        )
-    ).drop("topic")
+    logs = read_log_once(spark, base, READINGS_TABLE).unionByName(read_log_once(spark, base, SCORES_TABLE))
+    text = logs.where(F.col("topic") == topic).select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"),
+        utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))
     output = output or f"{new_run_folder(spark, 'extract')}/{topic}"
     return materialize(text, output)

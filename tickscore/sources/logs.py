@@ -90,15 +90,14 @@ def one_per_message(df: DataFrame) -> DataFrame:
 def first_of_resends(messages: DataFrame) -> DataFrame:
     """Collapse resent messages - same topic, byte-identical key and value - into the first copy.
 
-    Copies of one message count once; NULL keys equal NULL keys and NULL values
-    NULL values.  The first copy has the earliest broker timestamp, then the
+    ``messages`` holds each message once.  NULL keys equal NULL keys and NULL
+    values NULL values.  The first copy has the earliest broker timestamp, then the
     smaller partition, then the smaller offset.  Returns ``topic, partition,
     offset, copies``.  Grouping compares raw bytes; partial aggregation folds
     resends together map-side before the shuffle.
     """
-    distinct = one_per_message(messages.select("topic", "partition", "offset", "key", "value", "timestamp"))
     first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-    groups = distinct.groupBy("topic", "key", "value").agg(first, F.count(F.lit(1)).alias("copies"))
+    groups = messages.groupBy("topic", "key", "value").agg(first, F.count(F.lit(1)).alias("copies"))
     return groups.select(
         "topic", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "copies"
     )
