@@ -63,7 +63,7 @@ def test_conversations_read_back_unchanged(spark):
 def test_toxicity_tells_held_out_documents_apart(spark):
     # Made-up insults among ordinary words.
     rng = random.Random(2)
-    insults = ["blockheadish", "nincompoopery", "scoundrelous", "dunderheaded"]
+    insults = ["blockheadish", "nincompoopery", "scoundrelous", "twit", "dolt"]
 
     def text(toxic: bool) -> str:
         words = prose(rng, 120).split()
@@ -78,6 +78,7 @@ def test_toxicity_tells_held_out_documents_apart(spark):
     scores = {r.doc_id: r.score for r in toxicity.score(held_out, model).collect()}
     assert scores[900] == scores[901] == 0
     assert np.mean([(scores[i] >= 0.5) == bool(toxic) for i, _, toxic in docs[450:]]) > 0.95
+    assert model.score("twit") >= 0.5  # short words count, also at the end of a text
     assert toxicity.train([], ["text"]).score("anything") == 0
 
 

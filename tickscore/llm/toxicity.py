@@ -4,12 +4,14 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 Text compresses better with the dictionary of the kind it belongs to, so the
 difference of the two compressed lengths tells toxic from ordinary wording.
 The compared window is one word: each different word is compressed once and
-its result reused.  A document's share of words that the toxic dictionary
-saves at least ``saving`` bytes on, set against a calibrated share, is its score.
+its result reused.  What the toxic dictionary saves on a word, relative to the
+word's length, tells its kind.  A document's share of words that reach
+``saving``, set against a calibrated share, is its score.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 4000  # labelled documents per class used for training
 SAMPLE_BYTES = 50_000  # longest document used for training
-DICTIONARY_BYTES = 1024
+DICTIONARY_BYTES = 4096
+TELLING = 10  # times as frequent in toxic as in ordinary texts: a word that the toxic dictionary may learn from
 
 # Zstandard stores an input it can hardly shorten as it is, which would hide what a dictionary saves on
-# one word.  This phrase, known to both dictionaries, precedes each word and keeps compression worthwhile.
-_LEAD = b"0123456789-a-phrase-both-dictionaries-hold-9876543210"
-_EDGES = ".,;:!?\"'()"
+# one word.  This phrase, known to both dictionaries, follows each word and keeps compression worthwhile.  It also
+# keeps the word away from the last 8 bytes of the input, where zstandard looks for no matches.
+_TAIL = b"0123456789-a-phrase-both-dictionaries-hold-9876543210"
+_WORD = re.compile(r"\w{3,}")  # shorter words are part of too many others
 _REMEMBERED_WORDS = 400_000
 
 
@@ -37,30 +41,30 @@ class Model:
 
     toxic: bytes
     ordinary: bytes
-    saving: int = 3
+    saving: float = 0.5
     share: float = 0.003
-    _known: dict[str, int] = field(default_factory=dict, repr=False)
+    _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("_known", "_compressors")} | {"_known": {}}
 
-    def savings(self, word: str) -> int:
-        """Bytes by which the toxic dictionary compresses a word better than the ordinary one."""
+    def savings(self, word: str) -> float:
+        """Bytes by which the toxic dictionary compresses a word better than the ordinary one, per byte of the word and its two spaces."""
         found = self._known.get(word)
         if found is None:
             if "_compressors" not in self.__dict__:
                 self._compressors = [_compressor(self.toxic), _compressor(self.ordinary)]
-            window = _LEAD + b" " + word.encode() + b" "
-            toxic, ordinary = (len(c.compress(window)) for c in self._compressors)
-            found = ordinary - toxic
+            written = word.encode()
+            toxic, ordinary = (len(c.compress(b" " + written + b" " + _TAIL)) for c in self._compressors)
+            found = (ordinary - toxic) / (len(written) + 2)
             if len(self._known) >= _REMEMBERED_WORDS:
                 self._known.clear()
             if len(word) <= 64:
                 self._known[word] = found
         return found
 
-    def toxic_share(self, text: str, saving: int | None = None) -> float:
-        words = Counter(text.lower().split())
+    def toxic_share(self, text: str, saving: float | None = None) -> float:
+        words = Counter(_words(text))
         least = self.saving if saving is None else saving
         return sum(n for w, n in words.items() if self.savings(w) >= least) / max(1, words.total())
 
@@ -74,17 +78,26 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         3, source_size=96, dict_size=len(content), min_match=4, strategy=zstandard.STRATEGY_GREEDY,
         write_content_size=False, write_checksum=False, write_dict_id=False)
-    held = zstandard.ZstdCompressionDict(content + _LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    held = zstandard.ZstdCompressionDict(content + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=held, compression_params=settings)
 
 
-def _words(text: str) -> set[str]:
-    return {w.strip(_EDGES) for w in text.lower().split()}
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def _surroundings(texts: Iterable[str], words: set[str]) -> Counter:
+    """In how many different surroundings (the word before and the one after) each of the given words occurs."""
+    seen = set()
+    for text in texts:
+        around = ["", *_words(text), ""]
+        seen.update(t for t in zip(around, around[1:], around[2:]) if t[1] in words)
+    return Counter(word for _, word, _ in seen)
 
 
 def _dictionary(texts: Iterable[str], keep: set[str]) -> bytes:
     """A dictionary trained on the given words as they occur in the texts."""
-    kept = ("  ".join(w for w in t.lower().split() if w.strip(_EDGES) in keep) for t in texts)
+    kept = ("  ".join(w for w in _words(t) if w in keep) for t in texts)
     samples = [f" {s} ".encode() for s in kept if len(s) > 8]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -98,30 +111,33 @@ def train(toxic: Sequence[str], ordinary: Sequence[str]) -> Model:
 
     The toxic dictionary is trained on words much more frequent in toxic than
     in ordinary texts, the ordinary one on frequent ordinary words: what both
-    kinds share says nothing about either.  Without toxic or ordinary texts,
+    kinds share says nothing about either.  Words that mostly come back in the same
+    surroundings are frequent only because texts were copied, and are left out.  Without toxic or ordinary texts,
     the model calls nothing toxic.
     """
     split = [(t[:len(t) * 3 // 4 or 1], t[len(t) * 3 // 4:] or t) for t in (toxic, ordinary)]
     (toxic_fit, toxic_test), (ordinary_fit, ordinary_test) = split
     if not toxic_fit or not ordinary_fit:
-        return Model(b"", b"", saving=1 << 30)
-    in_toxic, in_ordinary = (Counter(w for t in fit for w in _words(t)) for fit in (toxic_fit, ordinary_fit))
+        return Model(b"", b"", saving=float("inf"))
+    in_toxic, in_ordinary = (Counter(w for t in fit for w in set(_words(t))) for fit in (toxic_fit, ordinary_fit))
 
     def share(counts: Counter, fit: Sequence[str], word: str) -> float:
         return counts[word] / len(fit)
 
     def frequent(counts: Counter, fit: Sequence[str]) -> set[str]:
-        return {w for w, n in counts.items() if len(w) > 2 and n >= max(3, 0.03 * len(fit))}
+        return {w for w, n in counts.items() if n >= max(3, 0.01 * len(fit))}
 
     telling = {w for w in frequent(in_toxic, toxic_fit)
-               if share(in_toxic, toxic_fit, w) >= 3 * (in_ordinary[w] + 1) / len(ordinary_fit)}
+               if share(in_toxic, toxic_fit, w) >= TELLING * (in_ordinary[w] + 1) / len(ordinary_fit)}
+    places = _surroundings(toxic_fit, telling)
+    telling = {w for w in telling if 2 * places[w] >= in_toxic[w]}
     if not telling:
-        return Model(b"", b"", saving=1 << 30)
+        return Model(b"", b"", saving=float("inf"))
     model = Model(_dictionary(toxic_fit, telling), _dictionary(ordinary_fit, frequent(in_ordinary, ordinary_fit)))
 
     truth = np.array([True] * len(toxic_test) + [False] * len(ordinary_test))
     best = -1.0
-    for saving in (2, 3, 4, 5):
+    for saving in (0.3, 0.4, 0.5, 0.6, 0.7):
         shares = np.array([model.toxic_share(t, saving) for t in [*toxic_test, *ordinary_test]])
         for limit in np.unique(np.quantile(shares[shares > 0], np.linspace(0, 0.95, 40))) if (shares > 0).any() else []:
             right = float(((shares >= limit) == truth).mean())
