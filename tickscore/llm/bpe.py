@@ -74,9 +74,9 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk_chars: int =
     """
     def ids(column: pa.Array) -> pa.Array:
         encoding = _encoding(ranks)
-        found = [encoding.encode_to_numpy(t, disallowed_special=()) for t in column.to_pylist()]
+        found = [encoding.encode_to_numpy(t.as_py(), disallowed_special=()) for t in column]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.uint32)], dtype=np.int32, casting="same_kind"))
 
     ids.__annotations__ = {"column": pa.Array, "return": pa.Array}
     tokens = F.arrow_udf(ids, "array<int>")
