@@ -61,6 +61,23 @@ def test_similar_documents_equal_brute_force(spark, documents, copies, no_docume
     assert jaccard.similar_documents(no_documents).isEmpty()
 
 
+def test_copies_of_a_leader_do_not_hide_links(spark, documents, monkeypatch):
+    """Pairs that resemble a much copied text, but are linked only with each other."""
+    monkeypatch.setattr(jaccard, "GROUP_DOCS", 3)
+    monkeypatch.setattr(jaccard, "OPEN_GROUPS", 2)
+    rng = random.Random(11)
+    copied = [f"copied{i}" for i in range(100)]
+    texts = [" ".join(copied)] * 150
+    for pair in range(40):
+        at = rng.randrange(70)
+        words = [*copied[:at], *(f"pair{pair}-{i}" for i in range(30)), *copied[at + 30:]]
+        texts += [" ".join(words), " ".join([*words, "end"])]
+    rng.shuffle(texts)
+    docs = [(None if i % 50 == 7 else i, text, "s", "x", 1) for i, text in enumerate(texts)]
+    found = jaccard.similar_documents(spark.createDataFrame(docs, documents.schema))
+    assert Counter(map(tuple, found.collect())) == components(docs)
+
+
 def test_repeated_windows_are_removed(spark, documents, copies, no_documents):
     found = substrings.remove_repeated(spark.createDataFrame(copies, documents.schema)).select("doc_id", "n_words", "n_removed", "text")
     windows = Counter()

@@ -163,37 +163,44 @@ class Group:
 
 
 def _form_groups(common: Broadcast):
-    """Assign documents, sorted by the shingle they meet by, to groups; ``doc`` and ``group`` are fingerprints."""
+    """Assign documents, sorted by the shingle they meet by and then by fingerprint, to groups.
+
+    ``doc`` is a document's fingerprint and ``group`` that of the group's leader.  Equal documents follow
+    one another, so a document is in one group only and leads one at most.  Only those at the border of two
+    tasks can be in both: the first document of a task therefore has a group to itself, which is
+    the same in every task.
+    """
     names = ["doc_id", "size", "doc", "group", "member", "tokens", "links"]
     longs = pa.list_(pa.int64())
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), longs, longs]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meeting, groups = None, []
+        meeting, groups, last, name = None, [], None, None
         for whole in batches:
-            for batch in text_slices(whole, 2):
+            for batch in text_slices(whole, 3):
                 rows = []
-                for at, doc_id, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                                shingle_sets(batch.column(2), common.value), strict=True):
+                for at, doc, doc_id, shingles in zip(*(batch.column(i).to_pylist() for i in range(3)),
+                                                     shingle_sets(batch.column(3), common.value), strict=True):
+                    size = len(shingles)
+                    if doc == last:
+                        rows.append((doc_id, size, doc, name, False, None, None))
+                        continue
                     if at != meeting:
                         meeting, groups = at, []
-                    doc, size = _fingerprint(shingles), len(shingles)
-                    group = next((g for g in groups if doc in g.docs), None)
-                    if group:
-                        rows.append((doc_id, size, doc, next(iter(group.docs)), False, None, None))
-                        continue
                     for group in groups:
                         shared = overlap(group.leader, shingles)
                         if 100 * shared >= ALIKE * (size + len(group.leader) - shared):
                             break
                     else:
                         group = Group(shingles)
-                        groups = [*groups[1 - OPEN_GROUPS:], group]
+                        if last is not None:
+                            groups = [*groups[1 - OPEN_GROUPS:], group]
                     links, stored = group.add(doc, shingles), shingles[:_prefix(size)]
-                    rows.append((doc_id, size, doc, next(iter(group.docs)), True, np.setdiff1d(stored, group.tokens, True), links))
+                    last, name = doc, next(iter(group.docs))
+                    rows.append((doc_id, size, doc, name, True, np.setdiff1d(stored, group.tokens, True), links))
                     group.tokens = np.union1d(group.tokens, stored)
                     if len(group.sets) >= GROUP_DOCS or group.shingles >= GROUP_SHINGLES:
-                        groups.remove(group)
+                        groups = [g for g in groups if g is not group]
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -201,9 +208,10 @@ def _form_groups(common: Broadcast):
 
 
 def _meeting_shingle(common: Broadcast):
-    """The shingle by which a document meets similar ones: its first, or its first common one if most are common.
+    """``meeting, doc``: the shingle by which a document meets similar ones, and its fingerprint.
 
-    Copies of a much copied text differ in rare shingles, which are no use for bringing them together.
+    Documents meet by their first shingle, or their first common one if most are common: copies of a much
+    copied text differ in rare shingles, which are no use for bringing them together.
     """
     def pick(shingles: np.ndarray) -> int:
         rare = int(np.searchsorted(shingles, 1 << 58))
@@ -212,10 +220,13 @@ def _meeting_shingle(common: Broadcast):
 
     def meeting(text: pa.Array) -> pa.Array:
         pieces = text_slices(pa.RecordBatch.from_arrays([text], ["text"]), 0)
-        return pa.array([pick(s) if len(s) else None for piece in pieces for s in shingle_sets(piece.column(0), common.value)], pa.int64())
+        found = [(pick(s), _fingerprint(s)) if len(s) else (None, None)
+                 for piece in pieces for s in shingle_sets(piece.column(0), common.value)]
+        columns = zip(*found, strict=True) if found else [[], []]
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["meeting", "doc"])
 
     meeting.__annotations__ = {"text": pa.Array, "return": pa.Array}
-    return F.arrow_udf(meeting, "long")
+    return F.arrow_udf(meeting, "meeting long, doc long")
 
 
 def _read_sets(common: Broadcast):
@@ -311,9 +322,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(worded)
     common = spark.sparkContext.broadcast(common_shingles(rows, "text"))
 
-    order = ("meeting", "doc_id")
-    near = rows.withColumn("meeting", _meeting_shingle(common)("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    groups = materialize(near.select("meeting", "doc_id", "text").mapInArrow(
+    order = ("meeting", "doc", "doc_id")  # the last one spreads a text with very many copies
+    near = rows.withColumn("at", _meeting_shingle(common)("text")).select("at.*", "doc_id", "text")
+    groups = materialize(near.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _form_groups(common), "doc_id long, size long, doc long, group long, member boolean, tokens array<long>, links array<long>"),
         f"{folder}/groups")
 
@@ -321,8 +332,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     opened = pairs.select(F.explode(F.array("small", "large")).alias("group")).distinct()
     members = groups.where("member").join(opened, "group", "left_semi").groupBy("group", "doc").agg(F.min("doc_id").alias("doc_id"))
     members = materialize(members, f"{folder}/members")
-    wanted = sized_broadcast(members.select("doc_id").distinct())
-    sets = rows.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+    wanted = sized_broadcast(members.select(F.col("doc_id").alias("wanted")).distinct())
+    sets = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text").mapInArrow(
         _read_sets(common), "doc long, shingles array<long>").dropDuplicates(["doc"])
     members = materialize(members.select("group", "doc").join(sets, "doc"), f"{folder}/sets")
 
