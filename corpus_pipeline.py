@@ -30,12 +30,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of every group of near-duplicates, keep the document with the smallest id.
 
-    Rows equal in id and text count as one.  Rows without an id are all kept.
+    Rows equal in id and text count as one.  Rows that share an id but not their text are different
+    documents; if they are near-duplicates, one of them is kept.  Rows without an id are all kept.
     """
-    grouped = materialize(jaccard.similar_documents(docs), f"{new_run_folder(spark, 'near_duplicates')}/groups")
-    extra = grouped.where("doc_id <> component_id").select("doc_id").distinct()
+    grouped = materialize(jaccard.grouped_documents(docs), f"{new_run_folder(spark, 'near_duplicates')}/groups")
+    extra = grouped.where("doc_id <> component_id OR doc_id = component_id AND text_hash <> component_text")
+    extra = extra.select(F.col("doc_id").alias("extra_id"), F.col("text_hash").alias("extra_text")).distinct()
     repeated = grouped.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(sized_broadcast(extra), "doc_id", "left_anti").select(*docs.columns)
+    same = (docs["doc_id"] == extra["extra_id"]) & (F.xxhash64(docs["text"]) == extra["extra_text"])
+    kept = docs.join(sized_broadcast(extra), same, "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
     repeated = sized_broadcast(repeated)

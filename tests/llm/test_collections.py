@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from tickscore.llm import jaccard, mixture, substrings
 from tickscore.llm.words import word_count
 from tests.llm.conftest import prose
@@ -78,6 +79,16 @@ def test_copies_of_a_leader_do_not_hide_links(spark, documents, monkeypatch):
     assert Counter(map(tuple, found.collect())) == components(docs)
 
 
+def test_a_repeated_id_loses_only_its_near_duplicates(spark, documents, tmp_path):
+    rng = random.Random(13)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    docs = [(1, a), (5, a + " end"), (5, b), (9, c), (9, c + " end"), (9, c)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame([(*d, "s", "x", 1) for d in docs], documents.schema), str(tmp_path))
+    rows = sorted((r.doc_id, r.text) for r in kept.collect())
+    assert rows[:2] == [(1, a), (5, b)]
+    assert len(rows) == 3 and rows[2] in docs[3:]
+
+
 def test_repeated_windows_are_removed(spark, documents, copies, no_documents):
     found = substrings.remove_repeated(spark.createDataFrame(copies, documents.schema)).select("doc_id", "n_words", "n_removed", "text")
     windows = Counter()

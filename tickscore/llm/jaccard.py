@@ -170,20 +170,20 @@ def _form_groups(common: Broadcast):
     tasks can be in both: the first document of a task therefore has a group to itself, which is
     the same in every task.
     """
-    names = ["doc_id", "size", "doc", "group", "member", "tokens", "links"]
+    names = ["doc_id", "text_hash", "size", "doc", "group", "member", "tokens", "links"]
     longs = pa.list_(pa.int64())
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), longs, longs]
+    kinds = [*[pa.int64()] * 5, pa.bool_(), longs, longs]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meeting, groups, last, name = None, [], None, None
         for whole in batches:
-            for batch in text_slices(whole, 3):
+            for batch in text_slices(whole, 4):
                 rows = []
-                for at, doc, doc_id, shingles in zip(*(batch.column(i).to_pylist() for i in range(3)),
-                                                     shingle_sets(batch.column(3), common.value), strict=True):
+                for at, doc, doc_id, text_hash, shingles in zip(*(batch.column(i).to_pylist() for i in range(4)),
+                                                                shingle_sets(batch.column(4), common.value), strict=True):
                     size = len(shingles)
                     if doc == last:
-                        rows.append((doc_id, size, doc, name, False, None, None))
+                        rows.append((doc_id, text_hash, size, doc, name, False, None, None))
                         continue
                     if at != meeting:
                         meeting, groups = at, []
@@ -197,7 +197,7 @@ def _form_groups(common: Broadcast):
                             groups = [*groups[1 - OPEN_GROUPS:], group]
                     links, stored = group.add(doc, shingles), shingles[:_prefix(size)]
                     last, name = doc, next(iter(group.docs))
-                    rows.append((doc_id, size, doc, name, True, np.setdiff1d(stored, group.tokens, True), links))
+                    rows.append((doc_id, text_hash, size, doc, name, True, np.setdiff1d(stored, group.tokens, True), links))
                     group.tokens = np.union1d(group.tokens, stored)
                     if len(group.sets) >= GROUP_DOCS or group.shingles >= GROUP_SHINGLES:
                         groups = [g for g in groups if g is not group]
@@ -308,24 +308,23 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, n_shingles, component_id`` of every document.
+def grouped_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``similar_documents`` for keys that repeat with different texts.
 
-    ``component_id`` is the smallest key that can be reached by links between
-    similar documents, the document itself included.  Documents without words
-    (NULL, empty or blank) have no shingles and no links.  Keys must be LONG;
-    rows that repeat a key count as one more document each.
+    Adds ``text_hash``, the ``xxhash64`` of each text, and ``component_text``, that of the document that gives
+    ``component_id``: of its component's documents with this key, the one with the smallest hash.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "similar_documents")
+    text_hash = F.xxhash64(text).alias("text_hash")
     worded = F.coalesce(F.col(text).rlike(WORD), F.lit(False))
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(worded)
+    rows = docs.select(F.col(key).alias("doc_id"), text_hash, F.col(text).alias("text")).where(worded)
     common = spark.sparkContext.broadcast(common_shingles(rows, "text"))
 
     order = ("meeting", "doc", "doc_id")  # the last one spreads a text with very many copies
-    near = rows.withColumn("at", _meeting_shingle(common)("text")).select("at.*", "doc_id", "text")
+    near = rows.withColumn("at", _meeting_shingle(common)("text")).select("at.*", "doc_id", "text_hash", "text")
     groups = materialize(near.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _form_groups(common), "doc_id long, size long, doc long, group long, member boolean, tokens array<long>, links array<long>"),
+        _form_groups(common), "doc_id long, text_hash long, size long, doc long, group long, member boolean, tokens array<long>, links array<long>"),
         f"{folder}/groups")
 
     pairs = materialize(qualifying_groups(groups, f"{folder}/matrix"), f"{folder}/pairs")
@@ -344,11 +343,25 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     within = groups.select(F.col("doc").alias("a"), F.explode("links").alias("b"))
     joined = connected(within.unionByName(across), folder)
 
-    least = groups.groupBy("doc").agg(F.min("doc_id").alias("least")).join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+    first = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    least = groups.groupBy("doc").agg(F.min(first).alias("least")).join(joined.withColumnRenamed("node", "doc"), "doc", "left")
     least = least.withColumn("component", F.coalesce("component", "doc"))
-    smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = least.select("doc", "component").join(smallest, "component").select("doc", "component_id")
-    linked = groups.select("doc_id", "size", "doc").join(named, "doc").select(
-        F.col("doc_id").alias(key), F.col("size").alias("n_shingles"), "component_id")
-    alone = docs.where(~worded).select(key, F.lit(0).cast("long").alias("n_shingles"), F.col(key).alias("component_id"))
+    smallest = least.groupBy("component").agg(F.min("least").alias("first"))
+    named = least.select("doc", "component").join(smallest, "component").select("doc", "first")
+    linked = groups.select("doc_id", "text_hash", "size", "doc").join(named, "doc").select(
+        F.col("doc_id").alias(key), "text_hash", F.col("size").alias("n_shingles"),
+        F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("component_text"))
+    alone = docs.where(~worded).select(key, text_hash, F.lit(0).cast("long").alias("n_shingles"),
+                                       F.col(key).alias("component_id"), text_hash.alias("component_text"))
     return linked.unionByName(alone)
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, n_shingles, component_id`` of every document.
+
+    ``component_id`` is the smallest key that can be reached by links between
+    similar documents, the document itself included.  Documents without words
+    (NULL, empty or blank) have no shingles and no links.  Keys must be LONG;
+    rows that repeat a key count as one more document each.
+    """
+    return grouped_documents(docs, key, text).select(key, "n_shingles", "component_id")
