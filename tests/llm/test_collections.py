@@ -103,6 +103,14 @@ def test_repeated_windows_are_removed(spark, documents, copies, no_documents):
     assert substrings.remove_repeated(no_documents).isEmpty()
 
 
+def test_windows_with_like_hashes_are_kept(spark, documents):
+    """Two windows that share their anchor and half of their hash, but not their last word."""
+    start = " ".join(f"word{i}" for i in range(34))
+    docs = [(i, f"{start} {last}", "s", "x", 1) for i, last in enumerate((115787, 206153))]
+    found = substrings.remove_repeated(spark.createDataFrame(docs, documents.schema))
+    assert [r.n_removed for r in found.collect()] == [0, 0]
+
+
 def filled(sizes: dict, weights: tuple = (5, 2, 1)) -> dict:
     """Targets by sharing what is left among sources that are not full, again and again."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -10,7 +10,8 @@ equal text falls into equal blocks.
 * At the boundaries of a factor only some windows of a block repeat.  There, and
   only there, single windows are compared.
 
-Words are compared by hashes: a wrong match has a chance below 2^-90 for each pair of windows.
+Words are compared by 64-bit hashes: two different windows match with a chance of about 2^-60 if
+they share an anchor, and otherwise only if the hashes of their anchors are equal as well.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscore.llm.words import mix, ngram_hashes, text_slices, word_hashes
+from tickscore.llm.words import ngram_hashes, text_slices, word_hashes
 from tickscore.plans.common import materialize
 from tickscore.session import new_run_folder
 
@@ -43,7 +44,7 @@ def _anchors(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, doc, start, prints`` of every block: its anchor's hash, its first window, a 4-byte print per window."""
+    """``anchor, doc, start, prints`` of every block: its anchor's hash, its first window, an 8-byte print per window."""
     for whole in batches:
         for batch in text_slices(whole, 1):
             words, bounds = word_hashes(batch.column(1))
@@ -57,8 +58,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first[1:] &= (at[1:] != at[:-1]) | (doc[1:] != doc[:-1])
             starts = np.flatnonzero(first)
             windows = np.flatnonzero(inside)
-            edges = np.append(np.searchsorted(windows, starts), len(windows)).astype(np.int32) * 4
-            prints = ngram_hashes(words, WINDOW)[windows].astype(np.uint32)
+            edges = np.append(np.searchsorted(windows, starts), len(windows)).astype(np.int32) * 8
+            prints = ngram_hashes(words, WINDOW)[windows]
             yield pa.RecordBatch.from_arrays([
                 pa.array(runs[at[starts]].view(np.int64)),
                 batch.column(0).take(pa.array(doc[starts])),
@@ -91,21 +92,21 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unsettled = np.bincount(group, new_block) > 1
         unsettled[[0, -1]] = True
 
-        data = np.frombuffer(prints.buffers()[2] or b"", np.uint32)
-        edges = np.frombuffer(prints.buffers()[1], np.int32)[prints.offset:prints.offset + len(prints) + 1] // 4
+        data = np.frombuffer(prints.buffers()[2] or b"", np.int64)
+        edges = np.frombuffer(prints.buffers()[1], np.int32)[prints.offset:prints.offset + len(prints) + 1] // 8
         length = np.diff(edges)
         check = np.flatnonzero(unsettled[group] & new_block)
         row = np.repeat(check, length[check])
         nth = np.arange(len(row)) - np.repeat(np.cumsum(length[check]) - length[check], length[check])
-        window = mix(anchor[row].view(np.uint64) ^ (data[edges[row] + nth].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         span = np.flatnonzero(repeated)
+        whole = np.append(np.ones(len(span), bool), np.zeros(len(row), bool))
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.append(np.zeros(len(span), np.int64), window.view(np.int64)),
-                     mask=np.append(np.ones(len(span), bool), np.zeros(len(row), bool))),
+            pa.array(np.append(anchor[span], anchor[row]), mask=whole),
+            pa.array(np.append(np.zeros(len(span), np.int64), data[edges[row] + nth]), mask=whole),
             pa.array(np.append(doc[span], doc[row]), mask=np.append(np.zeros(len(span), bool), repeated[row])),
             pa.array(np.append(start[span], start[row] + nth).astype(np.int32)),
             pa.array(np.append(start[span] + length[span] - 1, start[row] + nth).astype(np.int32) + np.int32(WINDOW)),
-        ], ["window", "doc", "start", "stop"])
+        ], ["anchor", "window", "doc", "start", "stop"])
 
 
 def repeated_spans(docs: DataFrame, row: str, text: str) -> DataFrame:
@@ -118,10 +119,10 @@ def repeated_spans(docs: DataFrame, row: str, text: str) -> DataFrame:
         _blocks, "anchor long, doc long, start int, prints binary")
     order = ("anchor", "prints", "doc")
     matched = materialize(blocks.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _match, "window long, doc long, start int, stop int"), folder)
+        _match, "anchor long, window long, doc long, start int, stop int"), folder)
     windows = matched.where("window IS NOT NULL")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    found = windows.where("doc IS NOT NULL").join(twice, "window").select("doc", "start", "stop")
+    twice = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
+    found = windows.where("doc IS NOT NULL").join(twice, ["anchor", "window"]).select("doc", "start", "stop")
     spans = matched.where("window IS NULL").select("doc", "start", "stop").unionByName(found)
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
