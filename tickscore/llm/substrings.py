@@ -1,14 +1,14 @@
 """Find and remove word sequences that repeat anywhere in a collection.
 
-Documents are parsed against an index of all documents' blocks, in the manner
-of relative Lempel-Ziv compression.  A block is a run of neighbouring windows of
+Documents are cut into blocks, and the blocks of all documents are sorted and
+compared with their neighbours.  A block is a run of neighbouring windows of
 ``WINDOW`` words that share an anchor, the ``ANCHOR``-word sequence with the smallest
 hash in the window.  Where text repeats, the same anchors are chosen, so
 equal text falls into equal blocks.
 
-* Blocks that occur elsewhere as a whole join into long factors: all of their windows repeat.
-* At the boundaries of a factor only some windows of a block repeat.  There, and
-  only there, single windows are compared.
+* All windows of a block that occurs elsewhere as a whole repeat.
+* Where an anchor has different blocks, some of their windows may still repeat.  There,
+  single windows are compared.
 
 Words are compared by 64-bit hashes: two different windows match with a chance of about 2^-60 if
 they share an anchor, and otherwise only if the hashes of their anchors are equal as well.
