@@ -1,11 +1,10 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
-Texts are encoded in chunks.  A chunk reads past its nominal end into the next
-one until the pre-token boundaries of both surely coincide - where white space
-follows another character, since no pre-token crosses that place - and the next
-chunk starts there.  Each chunk can therefore be pre-tokenised and encoded on its
-own, and the ids of a text are the ids of its chunks in order.  No task holds
-more than a chunk's pre-tokens, however long the text.
+Texts are encoded in chunks.  A chunk goes on past its nominal end to the next
+place where white space follows another character.  No pre-token crosses that
+place, so each chunk can be pre-tokenised and encoded on its own, and the ids of a
+text are the ids of its chunks in order.  A text without white space is one
+chunk, however long, and needs memory for all of its pre-tokens.
 """
 
 from __future__ import annotations
