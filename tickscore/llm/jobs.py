@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscore.llm import bpe, chat, jaccard, mixture, neighbours, pii, quality, substrings, toxicity, warc
+from tickscore.llm import bpe, chat, imatch, importance, infill, jaccard, mixture, neighbours, pii, quality, substrings, toxicity, warc
 from tickscore.llm.words import word_count
 from tickscore.session import new_run_folder
 from tickscore.sources.logs import read_table
@@ -181,3 +181,39 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 10 nearest vectors of every vector whose id is divisible by 100."""
     return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """The fingerprint of every document, and how like it those of an edited copy and of the next document are.
+
+    The edited copy has the last quarter of the text replaced by the start of the next document.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lexicon = imatch.lexicon(docs)
+    printed = docs.withColumn("print", imatch.fingerprint(F.col("text"), lexicon))
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    quarter = F.floor(F.col("n_chars") / 4).cast("int")
+    kept, added = F.left("text", F.col("n_chars").cast("int") - quarter), F.left(F.coalesce("next.text", F.lit("")), quarter)
+    edited = imatch.with_next(printed, "doc_id", ("text", "print"), blocks).withColumn(
+        "n_chars", F.length("text").cast("long")).withColumn("edited", F.concat(kept, added))
+    compared = edited.withColumn("edited_print", imatch.fingerprint(F.col("edited"), lexicon))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        imatch.written(F.col("print")).alias("fingerprint"), imatch.written(F.col("edited_print")).alias("edited_fingerprint"),
+        imatch.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        imatch.likeness(F.col("print"), F.col("next.print")).alias("near_next"))
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the tenth drawn to resemble them."""
+    drawn = importance.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    cut = read_table(spark, base, "documents").select("doc_id", infill.infilled(F.col("text"), F.col("doc_id")).alias("cut"))
+    return cut.select(
+        "doc_id", F.col("cut.lines").alias("n"), "cut.form", "cut.prefix_chars", "cut.middle_chars",
+        F.sha2("cut.output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("cut")), 256).alias("restored_sha256"))
