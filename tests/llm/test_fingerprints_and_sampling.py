@@ -119,7 +119,8 @@ def test_fingerprints_hold_the_sorted_terms_of_random_subsets(spark, documents,
         assert subsets == sorted(set(subsets)) and 0 <= subsets[0] and subsets[-1] < imatch.SUBSETS
     assert prints[0] == prints[1] and len(prints[0]) == 1  # NULL and empty
     edited = [(d[0], d[1], " ".join(d[1].split()[:-len(d[1].split()) // 10]), docs[i - 1][1]) for i, d in enumerate(docs)]
-    likeness = spark.createDataFrame(edited, "id LONG, a STRING, b STRING, c STRING").select(
-        *[imatch.likeness(imatch.fingerprint(F.col("a"), known), imatch.fingerprint(F.col(c), known)).alias(c) for c in "abc"]).toPandas()
+    texts = spark.createDataFrame(edited, "id LONG, a STRING, b STRING, c STRING")
+    printed = texts.select(*[imatch.fingerprint(F.col(c), known).alias(c) for c in "abc"])
+    likeness = printed.select(*[imatch.likeness(F.col("a"), F.col(c)).alias(c) for c in "abc"]).toPandas()
     assert (likeness.a == 1).all() and likeness.b.mean() > 0.7 and likeness.c.mean() < 0.3
-    assert imatch.lexicon(no_documents).places.strip() == b""
+    assert imatch.lexicon(no_documents).places.strip(b"\0") == b""

@@ -27,25 +27,37 @@ LEAST_SHARE = 0.001  # of the documents that use a term of the lexicon
 MOST_SHARE = 0.1
 SUBSETS = 32
 
-SLOTS = 1 << 14  # a term is looked up among the few terms of its slot
+SLOTS = 1 << 11  # a term is looked up among the few terms of its slot
 
 
 def terms(text: Column) -> Column:
     """64-bit hashes of the distinct words of a text, in lower case."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
-    return F.transform(F.array_distinct(words), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _slot(term: Column) -> Column:
+    return F.shiftrightunsigned(term, 24) % SLOTS
+
+
+def _mark(term: Column) -> Column:
+    """The last three bytes of a term."""
+    return F.unhex(F.right(F.hex(term), F.lit(6)))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms as hexadecimal text, in ``SLOTS`` slots of ``width`` bytes each."""
+    """The last bytes of all terms, in ``SLOTS`` slots of ``width`` bytes each.
+
+    This small table travels with the plan.  Slot and bytes tell terms apart but for some ten in a million.
+    """
 
     places: bytes
     width: int
 
     def holds(self, term: Column) -> Column:
-        start = (F.pmod(term, F.lit(SLOTS)) * self.width + 1).cast("int")
-        return F.contains(F.substring(F.lit(self.places), start, F.lit(self.width)), F.hex(term).cast("binary"))
+        start = (_slot(term) * self.width + 1).cast("int")
+        return F.contains(F.substring(F.lit(self.places), start, F.lit(self.width)), _mark(term))
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Lexicon:
@@ -53,10 +65,10 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, mos
     used = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
     total = docs.count()
     kept = used.where(F.col("docs").between(max(2, total * least), total * most))
-    slots = kept.groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.array_join(F.sort_array(F.collect_list(F.hex("term"))), " "))
-    found = {slot: written.encode() for slot, written in slots.collect()}  # bounded, see above
+    slots = kept.groupBy(_slot(F.col("term")).alias("slot")).agg(F.sort_array(F.collect_list(_mark(F.col("term")))))
+    found = {slot: b"".join(marks) for slot, marks in slots.collect()}  # bounded, see above
     width = max(map(len, found.values()), default=1)
-    return Lexicon(b"".join(found.get(slot, b"").ljust(width) for slot in range(SLOTS)), width)
+    return Lexicon(b"".join(found.get(slot, b"").ljust(width, b"\0") for slot in range(SLOTS)), width)
 
 
 def fingerprint(text: Column, known: Lexicon, subsets: int = SUBSETS) -> Column:
@@ -65,7 +77,7 @@ def fingerprint(text: Column, known: Lexicon, subsets: int = SUBSETS) -> Column:
     A value is ``subset * 2^32`` plus a 32-bit hash of the terms.
     """
     telling = F.filter(terms(text), known.holds)
-    own = F.array(F.xxhash64(F.coalesce(text, F.lit(""))))
+    own = F.array(F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit(0xFFFFFFFF)))
 
     def place(term: Column) -> Column:
         """The subset of a term, and in how many parts of its series the term is, counted down from 0."""
@@ -87,8 +99,10 @@ def fingerprint(text: Column, known: Lexicon, subsets: int = SUBSETS) -> Column:
         new = F.struct(term["subset"], term["above"], F.xxhash64(term["term"]), done).cast(state)
         return F.when(~same, new).when(seen["above"] == term["above"], more).otherwise(seen)
 
-    chosen = F.sort_array(F.transform(F.when(F.size(telling) > 0, telling).otherwise(own), place))
-    return F.aggregate(chosen, start, add, lambda seen: F.array_append(seen["done"], value(seen)))
+    def finish(seen: Column) -> Column:
+        return F.when(seen["subset"] < 0, own).otherwise(F.array_append(seen["done"], value(seen)))
+
+    return F.aggregate(F.sort_array(F.transform(telling, place)), start, add, finish)
 
 
 def likeness(a: Column, b: Column) -> Column:
