@@ -109,7 +109,8 @@ def test_fingerprints_hold_the_sorted_terms_of_random_subsets(spark, documents,
     table = spark.createDataFrame([*odd_documents, *docs, *shuffled], documents.schema)
     known = imatch.lexicon(table, least=0.001, most=0.9)
     used = Counter(word for d in [*odd_documents, *docs, *shuffled] for word in set(re.findall(r"[^\x20\x09-\x0D]+", (d[1] or "").lower())))
-    band = {word for word, count in used.items() if 2 <= count <= 0.9 * table.count()}
+    total = table.count()
+    band = {word for word, count in used.items() if 2 <= count <= 0.9 * total}
     words = spark.createDataFrame([(word,) for word in used], "word STRING")
     assert {r.word for r in words.where(known.holds(F.xxhash64("word"))).collect()} == band
     prints = {r.doc_id: r.print for r in table.select("doc_id", imatch.fingerprint(F.col("text"), known).alias("print")).collect()}
