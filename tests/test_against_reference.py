@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
-from tickscore.plans import correlation, events, logs, messages, scoring, stats, streams
+from tickscore.plans import correlation, events, logs, messages, scoring, stats, streams, ticks
 from tickscore.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -48,6 +48,10 @@ JOBS = {
     "dedupe_producer_retries": logs.dedupe_producer_retries,
     "key_hygiene_report": logs.key_hygiene_report,
     "payload_field_census": logs.payload_field_census,
+    "assemble_ticks": ticks.assemble_ticks,
+    "score_strategies_separately": streams.score_strategies_separately,
+    "correlate_in_daily_runs": streams.correlate_in_daily_runs,
+    "pairing_run_report": streams.pairing_run_report,
     "key_skew_report": logs.key_skew_report,
     "unknown_topics": logs.unknown_topics,
     "topic_inventory": logs.topic_inventory,

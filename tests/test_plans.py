@@ -53,6 +53,8 @@ def test_log_reports_scan_once_and_shuffle_no_payloads(spark, tiny_dir, capsys):
     assert "hashpartitioning" not in resends and "BroadcastHashJoin" in resends
     summary = _plan(logs.quarantine_summary(spark, tiny_dir), capsys)
     assert summary.count("from_json(") == 1
+    # One parse for the kinds, one for the text of numbers that need it.
+    assert _plan(logs.payload_field_census(spark, tiny_dir), capsys).count("from_json(") == 2
 
 
 def test_stream_join_has_state_cleanup_on_both_sides(spark, tiny_dir, capsys, tmp_path):

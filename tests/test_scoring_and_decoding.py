@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickscore.functions.names import normalize_strategies, subscribe_pattern
 from tickscore.functions.payloads import pair_json
 from tickscore.functions.scoring import tier_name, tiered_score
-from tickscore.operators.decode import decode_readings
+from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.routing import keep_strategies, route_scores, select_input_topics, with_score
 from tickscore.sources.logs import MESSAGE_SCHEMA
 
@@ -77,6 +77,10 @@ ROUTING_CASES = [
     ('{"strategy":5,"value":10,"ts":5}', None, None),
     ('{"strategy":"A","value":10,"ts":5} trailing', None, None),
     ('[{"strategy":"A","value":10,"ts":5}]', None, None),
+    *[(text, None, None) for text in (
+        '{"strategy":"A","ts":1}], [{"strategy":"A","ts":2}', '{"strategy":"A","ts":1}] x }', '{"strategy":"A","ts":1}]}',
+        '{"strategy":"A","ts":1},{"strategy":"A","ts":2}', '{"strategy":"A","ts":1},{"_end":1}', '{"strategy":"A","ts":1}{}')],
+    ('{"strategy":"A","_end":1,"ts":5}', "A_output", '{"ts":5}'),
     ('  {"ts": 7, "value": 61, "strategy": "B"}  ', "B_output", '{"result":37,"ts":7}'),
 ]
 
@@ -89,6 +93,16 @@ def test_decode_and_route_cases(spark):
         assert got.get(i, (None, None)) == (topic, value), ROUTING_CASES[i]
 
 
+def test_only_one_complete_object_is_a_score_or_a_valid_reading(spark):
+    from tickscore.operators.quality import with_reasons
+
+    reading = '{"strategy":"A","value":1,"result":2,"ts":3}'
+    tails = ["", " \n", "}", "]", "]}", "] x }", "], [{}", ",{}", "{}", "]]}"]
+    msgs = _messages(spark, [("A_input", "k", reading + tail) for tail in tails])
+    assert [r.result for r in decode_scores(msgs).orderBy("offset").collect()] == [2, 2] + [None] * 8
+    assert [r.reason for r in with_reasons(msgs).orderBy("offset").collect()] == ["ok", "ok"] + ["bad_json"] * 8
+
+
 def test_null_key_passes_through_scoring(spark):
     msgs = _messages(spark, [("A_input", None, '{"strategy":"A","value":1,"ts":2}')])
     row = route_scores(with_score(keep_strategies(decode_readings(msgs), ["A"]))).collect()[0]
@@ -140,6 +154,8 @@ def test_payload_field_types(spark):
         "not json",
         '{"i":5} tail',
         None,
+        '{"i":5}] x }',
+        '{"i":5}], [{"i":6}',
     ]
     msgs = _messages(spark, [("A_input", "k", p) for p in payloads])
     got = sorted((r.offset, r.field, r.json_type) for r in payload_fields(msgs).collect())
@@ -147,4 +163,5 @@ def test_payload_field_types(spark):
         (0, "s", "string"), (0, "i", "integer"), (0, "f", "fraction"), (0, "e", "fraction"),
         (0, "big", "integer"), (0, "b", "boolean"), (0, "n", "null"), (0, "o", "object"), (0, "a", "array"),
         (1, "i", "integer"), (2, None, "invalid"), (3, None, "invalid"), (4, None, "invalid"),
+        (5, None, "invalid"), (6, None, "invalid"),
     ])

@@ -39,14 +39,25 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
-    """Text parsed as one complete JSON object of the given type, NULL if it is anything else.
+    """Text parsed as one complete JSON object of the given struct or map type, NULL if it is anything else.
 
-    The parser stops after the first complete value.  Read as the content of
-    an array, text that goes on after the object gives an error or a second element.
+    The parser stops after the first complete value, whatever follows.  So the text is read as the first
+    of two array elements; the second holds a hash of the text.  It is found in its
+    place only if the text is exactly one value: no text can close the array early and hold its own hash.
+    A struct gets the further field ``_end``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
-    single = F.filter(F.array(parsed), lambda values: F.size(values) == 1)
-    return F.when(looks_like_object(text), F.get(F.get(single, F.lit(0)), F.lit(0)))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_end":'), seal.cast("string"), F.lit("}]"))
+    is_struct = schema.startswith("struct<")
+    element = schema.replace("struct<", "struct<_end:bigint,", 1) if is_struct else schema
+    parsed = F.from_json(sealed, f"array<{element}>", _STRICT)
+
+    def complete(values: Column) -> Column:
+        end = F.get(values, F.lit(1))["_end"]
+        return (F.size(values) == 2) & ((end if is_struct else F.try_variant_get(end, "$", "bigint")) == seal)
+
+    whole = F.filter(F.array(parsed), complete)
+    return F.when(looks_like_object(text), F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
 def parse_reading_json(text: Column) -> Column:

@@ -120,19 +120,21 @@ def payload_fields(messages: DataFrame) -> DataFrame:
         F.map_entries(parse_json_object(text, "map<string,variant>")),
         lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")),
     )
-    with_kinds = messages.select("topic", "partition", "offset", text.alias("_text"),
-                                 kinds.alias("_kinds"))
+    coordinates = ("topic", "partition", "offset")
+    # One-row generators keep the parsed columns from being written out, and parsed again, at every use below.
+    with_kinds = messages.select(*coordinates, F.inline(F.array(F.struct(text.alias("_text"), kinds.alias("_kinds")))))
     needs_text = F.exists(F.col("_kinds"), lambda k: _is_non_integer_kind(k["kind"]))
-    number_text = F.when(needs_text, F.map_entries(F.from_json(F.col("_text"), "map<string,string>")))
+    numbers = F.when(needs_text, F.map_entries(F.from_json(F.col("_text"), "map<string,string>")))
+    with_numbers = with_kinds.select(*coordinates, F.inline(F.array(F.struct("_kinds", numbers.alias("_numbers")))))
     fields = F.when(
         F.col("_kinds").isNotNull(),
         F.transform(
             F.col("_kinds"),
             lambda k, i: F.struct(
                 k["field"].alias("field"),
-                _json_type(k["kind"], F.element_at(number_text, i + 1)["value"]).alias("json_type"),
+                _json_type(k["kind"], F.get(F.col("_numbers"), i)["value"]).alias("json_type"),
             ),
         ),
     ).otherwise(F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("json_type"))))
-    once = one_per_message(with_kinds.select("topic", "partition", "offset", fields.alias("fields")))
-    return once.select("topic", "partition", "offset", F.inline("fields"))
+    once = one_per_message(with_numbers.select(*coordinates, fields.alias("fields")))
+    return once.select(*coordinates, F.inline("fields"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscore.functions.times import floor_div, time_to_millis
+from tickscore.functions.times import MINUTE_MS, floor_div, time_to_millis
 
 
 def trailing_totals(
@@ -71,3 +71,35 @@ def prior_maximum(
     carried = per_block.select(group, "_block", F.max("_block_max").over(earlier).alias("_carry"))
     joined = with_inner.join(carried, [group, "_block"], "left")
     return joined.withColumn("prior_max", F.greatest("_inner", "_carry")).drop("_block", "_inner", "_carry")
+
+
+def session_starts(rows: DataFrame, key: str, time: str, gap_ms: int, block_ms: int = 15 * MINUTE_MS) -> DataFrame:
+    """``rows`` with ``session_start``: the time of the first row of the session each row belongs to.
+
+    In order of time, a row belongs to the session of the row of its key before it if it is less than
+    ``gap_ms`` later.  Sessions are found per key and time block, so a hot key is spread over its blocks.
+    A session that crosses a block border is then joined up from one row per key and
+    block.  ``rows`` are read twice: pass a written table.
+    """
+    if block_ms < gap_ms:
+        raise ValueError("a block must be at least as long as the gap")
+    in_order = Window.partitionBy(key, "_block").orderBy(time)
+    before = F.lag(time).over(in_order)
+    first = F.when(before.isNull() | (F.col(time) - before >= gap_ms), F.col(time))
+    found = rows.withColumn("_block", floor_div(F.col(time), block_ms)).withColumn("_first", first).withColumn(
+        "_start", F.max("_first").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_first")
+
+    blocks = found.groupBy(key, "_block").agg(
+        F.min(time).alias("_start"), F.max(time).alias("_end"), F.max("_start").alias("_last"))
+    by_block = Window.partitionBy(key).orderBy("_block")
+    # Distant blocks may lie further apart than a BIGINT can tell; their difference is NULL.
+    goes_on = F.coalesce(F.try_subtract("_start", F.lag("_end").over(by_block)) < gap_ms, F.lit(False))
+    linked = blocks.withColumn("_goes_on", goes_on)
+    # A block that is all one session, begun earlier, passes on the start it was handed.
+    own = F.when(~F.col("_goes_on") | (F.col("_last") > F.col("_start")), F.col("_last"))
+    so_far = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = linked.withColumn("_own", own).withColumn("_open", F.last("_own", ignorenulls=True).over(so_far))
+    handed = linked.withColumn("session_start", F.lag("_open").over(by_block)).where("_goes_on").select(
+        key, "_block", "_start", "session_start")
+    joined = found.join(handed, [key, "_block", "_start"], "left")
+    return joined.select(*rows.columns, F.coalesce("session_start", "_start").alias("session_start"))

@@ -487,6 +487,72 @@ SELECT 'D_input_ready' AS topic, key, value FROM pairs"""
 DEDUPE_SCORE_RETRIES = DEDUPE_PRODUCER_RETRIES.replace("FROM reading_messages", "FROM score_messages")
 
 
+ASSEMBLE_TICKS = f"""WITH {READING_CTES},
+own AS (SELECT * FROM scored WHERE key IS NOT NULL AND ts IS NOT NULL),
+starts AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w < 1000 THEN 0 ELSE 1 END AS is_start FROM own
+  WINDOW w AS (PARTITION BY key ORDER BY ts, broker_time, topic, "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY key ORDER BY ts, broker_time, topic, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS tick
+  FROM starts
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key, tick, strategy ORDER BY ts, broker_time, topic, "partition", "offset") AS place
+  FROM numbered
+)
+SELECT key, min(ts) AS tick_ts, count(*) AS readings,
+  max(CASE WHEN place = 1 AND strategy = 'A' THEN result END) AS a_result,
+  max(CASE WHEN place = 1 AND strategy = 'B' THEN result END) AS b_result,
+  max(CASE WHEN place = 1 AND strategy = 'C' THEN result END) AS c_result,
+  max(CASE WHEN place = 1 AND strategy = 'D' THEN result END) AS d_result
+FROM ranked GROUP BY key, tick"""
+
+SCORE_STRATEGIES_SEPARATELY = f"""WITH {READING_CTES}
+SELECT s.strategy, topic AS src_topic, "partition" AS src_partition, max("offset") + 1 AS next_offset,
+       count(*) AS messages_read, count(*) FILTER (WHERE r.strategy = s.strategy) AS scores_published
+FROM rdg r, (VALUES ('A'), ('B'), ('C'), ('D')) AS s(strategy)
+WHERE topic IN ('A_input', 'B_input', 'C_input', 'D_input') GROUP BY ALL"""
+
+# A run's watermark is the highest any run so far has reached: its slower side's newest time less 30 minutes.
+RUN_CTES = f"""{READING_CTES}, {SCORE_CTES}, {PAIR_CTES},
+timed AS (
+  SELECT 'c' AS side, "partition", "offset", ts, CAST(broker_time AS DATE) AS run_date FROM cside
+  UNION ALL SELECT 'd', "partition", "offset", ts, CAST(broker_time AS DATE) FROM dside
+),
+days AS (
+  SELECT DISTINCT CAST("timestamp" AS DATE) AS run_date FROM (
+    SELECT "timestamp" FROM score_messages WHERE topic = 'C_output'
+    UNION ALL SELECT "timestamp" FROM reading_messages WHERE topic = 'D_input')
+),
+newest AS (
+  SELECT run_date, max(ts) FILTER (WHERE side = 'c') AS c_ts, max(ts) FILTER (WHERE side = 'd') AS d_ts
+  FROM days LEFT JOIN timed USING (run_date) GROUP BY run_date
+),
+after_run AS (
+  SELECT run_date, greatest(0, coalesce(max(CASE WHEN c_ts IS NOT NULL AND d_ts IS NOT NULL THEN least(c_ts, d_ts) - 1800000 END)
+    OVER (ORDER BY run_date), 0)) AS watermark FROM newest
+),
+runs AS (SELECT *, lag(watermark, 1, 0) OVER (ORDER BY run_date) AS before FROM after_run),
+arrived AS (SELECT t.*, t.ts <= r.before AS late FROM timed t JOIN runs r USING (run_date)),
+run_pairs AS (
+  SELECT greatest(c.run_date, d.run_date) AS run_date, p.* FROM pairs p
+  JOIN arrived c ON c.side = 'c' AND c."partition" = c_partition AND c."offset" = c_offset AND NOT c.late
+  JOIN arrived d ON d.side = 'd' AND d."partition" = d_partition AND d."offset" = d_offset AND NOT d.late
+)"""
+
+CORRELATE_IN_DAILY_RUNS = f"""WITH {RUN_CTES}
+SELECT run_date, c_partition, c_offset, d_partition, d_offset, key, c_val, d_val, ts, value FROM run_pairs"""
+
+PAIRING_RUN_REPORT = f"""WITH {RUN_CTES}
+SELECT r.run_date,
+  (SELECT count(*) FROM arrived a WHERE a.run_date = r.run_date AND a.late) AS late_messages,
+  (SELECT count(*) FROM run_pairs p WHERE p.run_date = r.run_date) AS pairs_written,
+  epoch_ms(r.watermark) AS watermark,
+  (SELECT count(*) FROM arrived a WHERE a.run_date <= r.run_date AND NOT a.late AND a.ts > r.watermark - 300000) AS held_messages
+FROM runs r"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL with the query's columns, for queries whose result SQL states exactly."""
     return {
@@ -554,4 +620,8 @@ def reference_queries() -> dict[str, str]:
         "project_message": PROJECT_MESSAGE,
         "sink_topic": SINK_TOPIC,
         "dedupe_score_retries": DEDUPE_SCORE_RETRIES,
+        "assemble_ticks": ASSEMBLE_TICKS,
+        "score_strategies_separately": SCORE_STRATEGIES_SEPARATELY,
+        "correlate_in_daily_runs": CORRELATE_IN_DAILY_RUNS,
+        "pairing_run_report": PAIRING_RUN_REPORT,
     }
