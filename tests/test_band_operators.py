@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tickscore.operators.bandjoin import band_anti_join, band_join, latest_preceding
+from tickscore.operators.bandjoin import band_anti_join, band_join, band_totals, latest_preceding
 from tickscore.operators.offsets import offset_gaps
 from tickscore.operators.windows import prior_maximum, trailing_totals
 
@@ -137,3 +137,18 @@ def test_prior_maximum_with_small_blocks(spark):
     for g, t, p, o, _ in rows:
         earlier = [ev for g2, t2, p2, o2, ev in rows if g2 == g and (t2, p2, o2) < (t, p, o)]
         assert got[o] == (max(earlier) if earlier else None)
+
+
+def test_band_totals_equal_brute_force(spark):
+    rng = random.Random(12)
+    left = [(rng.choice("ab"), i, rng.randrange(-40, 400)) for i in range(200)]
+    right = [(rng.choice("abc"), rng.randrange(-40, 400), rng.randrange(-9, 9)) for _ in range(200)]
+    found = band_totals(spark.createDataFrame(left, "key STRING, id INT, l LONG"),
+                        spark.createDataFrame([(*r, 1) for r in right], "key STRING, r LONG, v INT, n INT"),
+                        "key", "l", "r", (-10, 0, 11), ["n", "v"], bucket_ms=20)
+    expected = set()
+    for key, number, at in left:
+        near = [[v for k, r, v in right if k == key and low <= r - at < high] for low, high in ((-10, 0), (0, 11))]
+        expected.add((key, number, at, len(near[0]), sum(near[0]), len(near[1]), sum(near[1])))
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == expected and len(rows) == len(left)

@@ -39,6 +39,13 @@ def test_pairs_use_a_sort_merge_join_on_key_and_bucket(spark, tiny_dir, capsys):
         assert bad not in plan
 
 
+def test_pair_reports_join_nothing(spark, tiny_dir, capsys):
+    for report in (correlation.pair_counts_per_key, correlation.pair_hourly_summary, correlation.pair_offset_histogram,
+                   correlation.pair_value_correlation):
+        plan = _plan(report(spark, tiny_dir), capsys)
+        assert "Join" not in plan and "CartesianProduct" not in plan
+
+
 def test_copies_are_removed_by_a_hash_aggregate_on_decoded_rows(spark, tiny_dir, capsys):
     plan = _plan(scored_readings(spark, tiny_dir), capsys)
     assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -17,6 +17,8 @@ a skewed (key, bucket) partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +156,43 @@ def latest_preceding(
         "_probe.*",
         *[match.getField(f"_c_{c}").alias(c) for c in cand_cols],
     )
+
+
+def band_totals(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ms: str,
+    right_ms: str,
+    edges: Sequence[int],
+    measures: Sequence[str],
+    bucket_ms: int = 3 * DEFAULT_BAND_MS,
+) -> DataFrame:
+    """What a band join of the two sides would add up to for each left row, without joining them.
+
+    For each range ``i`` of distances ``right_ms - left_ms`` from ``edges[i]`` up to, not including,
+    ``edges[i + 1]``, the column ``<measure>_<i>`` holds the sum of that right column over the partners
+    in the range, 0 if there are none.  Left rows must differ from each other; keys and times must be set.
+
+    Every left row asks for the running total of its key at each edge, and neighbouring
+    answers are subtracted.  The work grows with the rows, not with the pairs.  Left rows stay in the
+    time bucket they are in, and right rows are copied to the buckets they can be asked from, so a hot key is spread over its buckets.
+    """
+    lowest, highest = edges[0], edges[-1]
+    buckets = F.sequence(floor_div(F.col(right_ms) - highest, bucket_ms), floor_div(F.col(right_ms) - lowest, bucket_ms))
+    own = F.struct(*[c for c in left.columns if c != key])
+    values = right.select(
+        key, F.explode(buckets).alias("_bucket"), F.col(right_ms).alias("_at"), F.lit(None).cast("int").alias("_edge"),
+        *[F.col(m).alias(f"_{m}") for m in measures])
+    asked = left.select(
+        key, _bucket(left_ms, bucket_ms).alias("_bucket"), own.alias("_row"), F.posexplode(F.array(*map(F.lit, edges))).alias("_edge", "_after"))
+    asked = asked.select(key, "_bucket", (F.col("_row")[left_ms] + F.col("_after")).alias("_at"), "_edge", "_row")
+    # At equal times questions come first: they ask for what lies before their edge.
+    so_far = Window.partitionBy(key, "_bucket").orderBy("_at", F.col("_edge").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = values.unionByName(asked, allowMissingColumns=True).select(
+        key, "_bucket", "_edge", "_row", *[F.coalesce(F.sum(f"_{m}").over(so_far), F.lit(0)).alias(f"_{m}") for m in measures])
+    totals = [
+        F.sum(F.when(F.col("_edge") == i + 1, F.col(f"_{m}")).when(F.col("_edge") == i, -F.col(f"_{m}"))).alias(f"{m}_{i}")
+        for i in range(len(edges) - 1) for m in measures]
+    return answered.where(F.col("_edge").isNotNull()).groupBy(key, "_bucket", "_row").agg(*totals).select(
+        key, "_row.*", *[f"{m}_{i}" for i in range(len(edges) - 1) for m in measures])

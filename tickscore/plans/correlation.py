@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscore.functions.names import PAIR_TOPIC, input_topic, normalize_strategies
 from tickscore.functions.payloads import score_json
 from tickscore.functions.scoring import tiered_score
 from tickscore.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date_of_millis
-from tickscore.operators.bandjoin import DEFAULT_BAND_MS, band_anti_join, latest_preceding
+from tickscore.operators.bandjoin import DEFAULT_BAND_MS, band_anti_join, band_totals, latest_preceding
 from tickscore.operators.decode import decode_readings, decode_scores
 from tickscore.operators.pairs import PAIR_COLUMNS, pair_messages, pair_sides
 from tickscore.operators.routing import keep_strategies, route_scores, with_score
-from tickscore.plans.common import c_scores, d_readings, materialize, publish_topics, scored_readings
+from tickscore.plans.common import c_scores, d_readings, materialize, publish_topics, scored_readings, shared
 from tickscore.session import new_run_folder
 from tickscore.sources.events import event_ticks
 from tickscore.sources.logs import EVENTS_TABLE, one_per_message, read_reading_log, read_score_log, read_table
@@ -147,54 +149,95 @@ def score_then_correlate_event_ticks(spark: SparkSession, base: str) -> DataFram
 
 
 # --- reports on C-D pairs ------------------------------------------------------------------------
+# A key with n messages on either side of a band has n * n pairs, so the reports never list them: they add
+# up running totals of either side.
+
+def _counted_sides(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the pairs, each with the columns ``val``, ``ms`` and what is added up: ``n``, ``set``, ``sum``."""
+    def side(rows: DataFrame, value: str) -> DataFrame:
+        return shared(rows.select(
+            "key", "partition", "offset", F.col(value).alias("val"), F.col("ts").alias("ms"), F.lit(1).alias("n"),
+            F.col(value).isNotNull().cast("int").alias("set"), F.coalesce(value, F.lit(0)).cast("long").alias("sum")))
+
+    return side(c_scores(spark, base), "result"), side(d_readings(spark, base), "value")
+
+
+def _later_messages(
+    c: DataFrame, d: DataFrame, measures: Sequence[str], band_ms: int = DEFAULT_BAND_MS
+) -> tuple[DataFrame, DataFrame]:
+    """C and D messages with totals over their partners that are not later, so that each pair counts at its later message.
+
+    A pair of equal times counts at its D message.
+    """
+    return (band_totals(c, d, "key", "ms", "ms", (-band_ms, 0), measures),
+            band_totals(d, c, "key", "ms", "ms", (-band_ms, 1), measures))
+
 
 def pair_counts_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Pairs per key with the distinct C and D messages involved, to expose join skew."""
-    pairs = c_d_pairs(spark, base)
-    return pairs.groupBy("key").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct("c_partition", "c_offset").alias("c_messages"),
-        F.count_distinct("d_partition", "d_offset").alias("d_messages"),
-    )
+    c, d = _counted_sides(spark, base)
+    band = (-DEFAULT_BAND_MS, DEFAULT_BAND_MS + 1)
+    none = F.lit(0)
+    paired = band_totals(c, d, "key", "ms", "ms", band, ["n"]).where("n_0 > 0").select(
+        "key", F.col("n_0").alias("pairs"), F.lit(1).alias("c"), none.alias("d"))
+    paired = paired.unionByName(band_totals(d, c, "key", "ms", "ms", band, ["n"]).where("n_0 > 0").select(
+        "key", none.cast("long").alias("pairs"), none.alias("c"), F.lit(1).alias("d")))
+    return paired.groupBy("key").agg(F.sum("pairs").alias("pairs"), F.sum("c").alias("c_messages"), F.sum("d").alias("d_messages"))
 
 
 def pair_hourly_summary(spark: SparkSession, base: str) -> DataFrame:
     """Pairs per UTC hour of pair time: count, distinct keys, mean C score and mean D value."""
-    pairs = c_d_pairs(spark, base)
-    hour_ms = floor_div(F.greatest("c_ms", "d_ms"), HOUR_MS) * HOUR_MS
-    return pairs.groupBy(F.timestamp_millis(hour_ms).alias("hour")).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct("key").alias("keys"),
-        F.avg("c_val").alias("avg_c_val"),
-        F.avg("d_val").alias("avg_d_val"),
-    )
+    def summed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.where("n_0 > 0").select(
+            "key", "ms", F.col("n_0").alias("pairs"),
+            (F.col("n_0") * F.col("set")).alias(f"{own}_set"), (F.col("n_0") * F.col("sum")).alias(f"{own}_sum"),
+            F.col("set_0").alias(f"{other}_set"), F.col("sum_0").alias(f"{other}_sum"))
+
+    c, d = _later_messages(*_counted_sides(spark, base), ["n", "set", "sum"])
+    hour = F.timestamp_millis(floor_div(F.col("ms"), HOUR_MS) * HOUR_MS).alias("hour")
+    totals = ("pairs", "c_set", "c_sum", "d_set", "d_sum")
+    per_key = summed(c, "c", "d").unionByName(summed(d, "d", "c")).groupBy(hour, "key").agg(*[F.sum(t).alias(t) for t in totals])
+    per_hour = per_key.groupBy("hour").agg(F.count(F.lit(1)).alias("keys"), *[F.sum(t).alias(t) for t in totals])
+    return per_hour.select(
+        "hour", "pairs", "keys", F.try_divide("c_sum", "c_set").alias("avg_c_val"), F.try_divide("d_sum", "d_set").alias("avg_d_val"))
 
 
 def pair_offset_histogram(spark: SparkSession, base: str) -> DataFrame:
     """How far D lies from its paired C, in whole minutes (rounded down) across the band."""
-    pairs = c_d_pairs(spark, base)
-    minute = floor_div(F.col("d_ms") - F.col("c_ms"), MINUTE_MS).cast("int")
-    return pairs.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("pairs"))
+    c, d = _counted_sides(spark, base)
+    minutes = range(-DEFAULT_BAND_MS // MINUTE_MS, DEFAULT_BAND_MS // MINUTE_MS + 1)
+    edges = [*(minute * MINUTE_MS for minute in minutes), DEFAULT_BAND_MS + 1]
+    counts = band_totals(c, d, "key", "ms", "ms", edges, ["n"])
+    steps = F.inline(F.array(*[F.struct(F.lit(m).alias("minute"), F.col(f"n_{i}").alias("pairs")) for i, m in enumerate(minutes)]))
+    return counts.select(steps).groupBy("minute").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
 
 def pair_value_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of pair time, the Pearson correlation of C score and D value over pairs with both set.
 
-    Computed from sums in one pass (map-side partial aggregation); NULL when
-    fewer than two pairs or either value is constant.
+    Computed from exact sums; NULL when fewer than two pairs or either value is constant.
     """
-    pairs = c_d_pairs(spark, base).where(F.col("c_val").isNotNull() & F.col("d_val").isNotNull())
-    day = utc_date_of_millis(F.greatest("c_ms", "d_ms"))
-    x, y = F.col("c_val").cast("double"), F.col("d_val").cast("double")
-    agg = pairs.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.var_pop(x).alias("vx"),
-        F.var_pop(y).alias("vy"),
-        F.covar_pop(x, y).alias("cxy"),
-    )
-    defined = (F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    pearson = F.when(defined, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
-    return agg.select("day", "pairs", pearson.alias("pearson"))
+    whole = "decimal(38,0)"
+    sides = [side.where("val IS NOT NULL").withColumn("squares", F.col("sum").cast("decimal(19,0)") * F.col("sum"))
+             for side in _counted_sides(spark, base)]
+
+    def summed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n, value = F.col("n_0").cast(whole), F.col("sum")
+        return rows.where("n_0 > 0").select(
+            utc_date_of_millis(F.col("ms")).alias("day"), F.col("n_0").alias("pairs"), (value * n).alias(own), (F.col("squares") * n).alias(own * 2),
+            F.col("sum_0").cast(whole).alias(other), F.col("squares_0").cast(whole).alias(other * 2), (value * F.col("sum_0").cast(whole)).alias("cd"))
+
+    c, d = _later_messages(*sides, ["n", "sum", "squares"])
+    both = summed(c, "c", "d").unionByName(summed(d, "d", "c"))
+    total = both.groupBy("day").agg(F.sum("pairs").alias("pairs"), *[F.sum(t).cast(whole).alias(t) for t in ("c", "d", "cc", "dd", "cd")])
+
+    def spread(x: str, y: str) -> Column:
+        products = F.col("".join(sorted(x + y)))
+        return (F.col("pairs").cast(whole) * products - F.col(x) * F.col(y)).cast("double")
+
+    defined = (spread("c", "c") > 0) & (spread("d", "d") > 0)
+    pearson = F.when(defined, spread("c", "d") / F.sqrt(spread("c", "c")) / F.sqrt(spread("d", "d")))
+    return total.select("day", "pairs", pearson.alias("pearson"))
 
 
 def unmatched_c_scores(spark: SparkSession, base: str, band_ms: int = DEFAULT_BAND_MS) -> DataFrame:
