@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -68,3 +69,26 @@ def test_tokens_of_chunks_equal_those_of_whole_texts(documents, odd_documents, n
             assert tokens == encoding.encode_ordinary(text or "")
             assert bpe.decode_tokens(tokens, ranks).decode() == (text or "")
     assert len(found[13]) > 100 and bpe.encode(no_documents, ranks).isEmpty()
+
+
+def test_pieces_of_any_text_have_the_tokens_of_the_whole():
+    # Made-up fragments in which the next characters decide where a pre-token ends.
+    parts = ["a", "bc", "'s", "'ll", " ", "  ", "\n", "!", "!!'", "12", "é", "日本", "\x1c", "\x85", " x", "\t", "a" * 28, " " * 40, "\n" * 33, "'" * 30]
+    ranks, rng = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), random.Random(8)
+    whole = bpe._encoding(ranks).encode_ordinary
+    for _ in range(1500):
+        text = "".join(rng.choice(parts) * rng.choice([1, 1, 2, 9]) for _ in range(rng.randrange(1, 40)))
+        for size in (1, 7, 50):
+            places = bpe.cuts(text, size)
+            assert [t for a, b in zip(places, places[1:], strict=False) for t in bpe._ids(text[a:b], ranks, 2 * size).tolist()] == whole(text)
+
+
+def test_runs_of_a_million_characters_are_encoded(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = [" " * 1_200_000 + "a", "x  \n" + "ab" * 500_000 + " end"]
+    rows = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"), ranks).collect()
+    for doc_id, text in enumerate(texts):
+        tokens = [t for r in sorted(rows, key=lambda r: r.chunk) if r.doc_id == doc_id for t in r.tokens]
+        assert bpe.decode_tokens(tokens, ranks).decode() == text
+    space = bpe._encoding(ranks)._encode_single_piece(" " * 1_199_999)
+    assert [t for r in rows if r.doc_id == 0 for t in r.tokens] == [*space, *bpe._encoding(ranks).encode_ordinary(" a")]

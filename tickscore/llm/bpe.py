@@ -1,10 +1,12 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
-Texts are encoded in chunks.  A chunk goes on past its nominal end to the next
-place where white space follows another character.  No pre-token crosses that
-place, so each chunk can be pre-tokenised and encoded on its own, and the ids of a
-text are the ids of its chunks in order.  A text without white space is one
-chunk, however long, and needs memory for all of its pre-tokens.
+A long text is read in chunks that overlap.  Each chunk is split into pre-tokens on its own, from
+an arbitrary place, so its first ones may be wrong.  But two splits that have one border in common agree from there
+on.  So the text is cut at the first border that a chunk shares with the chunk before it, and
+the pieces between the cuts are encoded; the ids of a text are those of its pieces in order.
+
+A run of one kind of character that is longer than the overlap, such as a million spaces, hides all
+borders.  It is followed to its end and is encoded as one piece.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same pattern with the white space of the tokenizer, which is not all that Python's \s matches.
+_PRE_TOKEN = regex.compile(PRE_TOKENS.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+
 CHUNK_CHARS = 1 << 16
 
 
@@ -46,21 +52,73 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=by_bytes, special_tokens={})
 
 
+def _ids(text: str, ranks: bytes, longest: int) -> np.ndarray:
+    """The token ids of a piece; one longer than ``longest`` is a long run, which the tokenizer's own splitting can't take."""
+    encoding = _encoding(ranks)
+    if len(text) <= longest:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    return np.concatenate([encoding._encode_single_piece(token.group()) for token in _PRE_TOKEN.finditer(text)]).astype(np.uint32)
+
+
 def decode_tokens(tokens: list[int], ranks: bytes) -> bytes:
     """The raw bytes of the tokens, concatenated; a chunk's bytes may end inside a character."""
     return b"".join(map(vocabulary(ranks).__getitem__, tokens))
 
 
+def _ends(text: str, start: int, stop: int) -> list[int]:
+    """Where the pre-tokens of a part of a text end, without those that more text could change.
+
+    These are the last one and a quote before it: with one more letter, ``'l`` can become ``'ll``.
+    """
+    ends = [token.end() for token in _PRE_TOKEN.finditer(text, start, stop)]
+    return ends if stop >= len(text) else [end for end in ends if end < stop - 1]
+
+
+def _safe(text: str, end: int) -> bool:
+    """Whether the text before ``end`` has the same pre-tokens without what follows; white space depends on the next character."""
+    return end == len(text) or not text[end - 1].isspace()
+
+
+def cuts(text: str, chunk_chars: int = CHUNK_CHARS) -> list[int]:
+    """Where the pieces of a text start and, last, where it ends."""
+    overlap = chunk_chars // 8 + 1
+    found, known = [0], _ends(text, 0, chunk_chars + overlap)
+    start = chunk_chars
+    while start < len(text):
+        ends = _ends(text, start, start + chunk_chars + overlap)
+        shared = set(known).intersection(ends)
+        cut = next((end for end in ends if end in shared and _safe(text, end)), None)
+        if cut is None:  # a long run
+            found.append(max((end for end in known if _safe(text, end)), default=found[-1]))
+            cut = max([found[-1], *known])
+            while cut == found[-1] or cut <= start or not _safe(text, cut):
+                cut = _PRE_TOKEN.match(text, cut).end()
+            start = cut - cut % chunk_chars
+            ends = _ends(text, cut, start + chunk_chars + overlap)
+        found.append(cut)
+        known = [end for end in ends if end > cut]
+        start += chunk_chars
+    return sorted({*found, len(text)})
+
+
 def chunks(docs: DataFrame, text: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``docs`` with ``text`` replaced by its chunks: one row each, numbered by ``chunk`` from 0, in order.
+    """``docs`` with ``text`` replaced by its pieces: one row each, numbered by ``chunk`` from 0, in order.
 
-    A NULL or empty text gives one empty chunk.
+    A NULL or empty text gives one empty piece.
     """
+    def pieces(column: pa.Array) -> pa.Array:
+        found = []
+        for value in column:
+            whole = value.as_py()
+            places = [] if whole is None else cuts(whole, chunk_chars)
+            found.append([whole[a:b] for a, b in zip(places, places[1:], strict=False)])
+        return pa.array(found, pa.list_(pa.string()))
+
+    pieces.__annotations__ = {"column": pa.Array, "return": pa.Array}
     body = F.coalesce(F.col("doc")[text], F.lit(""))
-    pattern = rf"(?sU).{{{chunk_chars}}}\s*+\S++|(?s).+"
-    pieces = F.when(F.length(body) <= chunk_chars, F.array(body)).otherwise(
-        F.regexp_extract_all(body, F.lit(pattern), F.lit(0)))
-    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.posexplode(pieces).alias("chunk", "piece"))
+    long = F.length(body) > chunk_chars
+    split = F.arrow_udf(pieces, "array<string>")(F.when(long, body))  # short texts stay where they are
+    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.posexplode(F.when(long, split).otherwise(F.array(body))).alias("chunk", "piece"))
     return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in (text, "chunk")],
                        "chunk", F.col("piece").alias(text))
 
@@ -72,8 +130,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk_chars: int =
     chunks of a text follow one another in the same partition.
     """
     def ids(column: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks)
-        found = [encoding.encode_to_numpy(t.as_py(), disallowed_special=()) for t in column]
+        found = [_ids(t.as_py(), ranks, 2 * chunk_chars) for t in column]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.uint32)], dtype=np.int32, casting="same_kind"))
 
