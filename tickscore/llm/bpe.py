@@ -101,40 +101,28 @@ def cuts(text: str, chunk_chars: int = CHUNK_CHARS) -> list[int]:
     return sorted({*found, len(text)})
 
 
-def chunks(docs: DataFrame, text: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``docs`` with ``text`` replaced by its pieces: one row each, numbered by ``chunk`` from 0, in order.
-
-    A NULL or empty text gives one empty piece.
-    """
-    def pieces(column: pa.Array) -> pa.Array:
-        found = []
-        for value in column:
-            whole = value.as_py()
-            places = [] if whole is None else cuts(whole, chunk_chars)
-            found.append([whole[a:b] for a, b in zip(places, places[1:], strict=False)])
-        return pa.array(found, pa.list_(pa.string()))
-
-    pieces.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    body = F.coalesce(F.col("doc")[text], F.lit(""))
-    long = F.length(body) > chunk_chars
-    split = F.arrow_udf(pieces, "array<string>")(F.when(long, body))  # short texts stay where they are
-    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.posexplode(F.when(long, split).otherwise(F.array(body))).alias("chunk", "piece"))
-    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in (text, "chunk")],
-                       "chunk", F.col("piece").alias(text))
-
-
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``docs`` with the text column replaced by ``chunk`` and ``tokens``, one row per chunk of a text.
+    """``docs`` with the text column replaced by ``chunk`` and ``tokens``: one row per piece of a text, numbered from 0.
 
-    Special tokens are never produced: their strings are ordinary text.  The
-    chunks of a text follow one another in the same partition.
+    Special tokens are never produced: their strings are ordinary text.  The pieces of a text follow
+    one another in the same partition.  A NULL or empty text gives one piece without tokens.
     """
+    def joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+        return offsets, np.concatenate([*parts, np.zeros(0, np.uint32)], dtype=np.int32, casting="same_kind")
+
     def ids(column: pa.Array) -> pa.Array:
-        found = [_ids(t.as_py(), ranks, 2 * chunk_chars) for t in column]
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.uint32)], dtype=np.int32, casting="same_kind"))
+        found, pieces = [], [0]
+        for value in column:
+            whole = value.as_py()
+            places = cuts(whole, chunk_chars) if len(whole) > chunk_chars else [0, len(whole)]
+            found += [_ids(whole[a:b], ranks, 2 * chunk_chars) for a, b in zip(places, places[1:], strict=False)]
+            pieces.append(len(found))
+        return pa.ListArray.from_arrays(np.array(pieces, np.int32), pa.ListArray.from_arrays(*joined(found)))
 
     ids.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    tokens = F.arrow_udf(ids, "array<int>")
-    cut = chunks(docs, text, chunk_chars)
-    return cut.select(*[c for c in cut.columns if c not in (text, "tokens")], tokens(F.col(text)).alias("tokens"))
+    tokens = F.arrow_udf(ids, "array<array<int>>")(F.coalesce(F.col("doc")[text], F.lit("")))
+    rows = docs.select(F.struct("*").alias("doc")).select("doc", tokens.alias("pieces"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in (text, "chunk", "tokens")]
+    # Every text has a piece; the outer form only keeps Spark from computing the tokens once more to filter on their number.
+    return rows.select(*kept, F.posexplode_outer("pieces").alias("chunk", "tokens"))
