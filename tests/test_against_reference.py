@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
-from tickscore.plans import correlation, events, logs, messages, scoring, stats, streams, ticks
+from tickscore.plans import correlation, events, lateness, logs, messages, scoring, stats, streams, ticks
 from tickscore.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -52,6 +52,7 @@ JOBS = {
     "score_strategies_separately": streams.score_strategies_separately,
     "correlate_in_daily_runs": streams.correlate_in_daily_runs,
     "pairing_run_report": streams.pairing_run_report,
+    "watermark_delay_tradeoff": lateness.watermark_delay_tradeoff,
     "key_skew_report": logs.key_skew_report,
     "unknown_topics": logs.unknown_topics,
     "topic_inventory": logs.topic_inventory,

@@ -552,6 +552,49 @@ SELECT r.run_date,
   (SELECT count(*) FROM arrived a WHERE a.run_date <= r.run_date AND NOT a.late AND a.ts > r.watermark - 300000) AS held_messages
 FROM runs r"""
 
+# Held at an instant: all timely messages so far, less those whose event time the watermark has passed by more than the band.
+WATERMARK_DELAY_TRADEOFF = f"""WITH {READING_CTES}, {SCORE_CTES}, {PAIR_CTES},
+delays AS (SELECT unnest([1, 5, 10, 30, 60, 120, 180])::INTEGER AS delay_minutes),
+messages AS (
+  SELECT 'c' AS side, "partition", "offset", ts, broker_time FROM cside
+  UNION ALL SELECT 'd', "partition", "offset", ts, broker_time FROM dside
+),
+instants AS (
+  SELECT broker_time, max(max(ts) FILTER (WHERE side = 'c')) OVER w AS c_ts, max(max(ts) FILTER (WHERE side = 'd')) OVER w AS d_ts
+  FROM messages GROUP BY broker_time WINDOW w AS (ORDER BY broker_time)
+),
+clocks AS (SELECT broker_time, CASE WHEN c_ts IS NOT NULL AND d_ts IS NOT NULL THEN least(c_ts, d_ts) END AS clock FROM instants),
+steps AS (SELECT *, lag(clock) OVER (ORDER BY broker_time) AS before FROM clocks),
+judged AS (
+  SELECT m.*, delay_minutes, coalesce(ts <= before - delay_minutes * 60000, false) AS late
+  FROM messages m JOIN steps USING (broker_time), delays
+),
+arrived AS (
+  SELECT delay_minutes, broker_time, clock - (delay_minutes + 5) * 60000 AS passed,
+    sum(count(*) FILTER (WHERE NOT late)) OVER (PARTITION BY delay_minutes ORDER BY broker_time) AS timely
+  FROM judged JOIN clocks USING (broker_time) GROUP BY delay_minutes, broker_time, clock
+),
+older AS (
+  SELECT delay_minutes, ts, sum(count(*)) OVER (PARTITION BY delay_minutes ORDER BY ts) AS gone
+  FROM judged WHERE NOT late GROUP BY delay_minutes, ts
+),
+held AS (
+  SELECT a.delay_minutes, max(timely - coalesce(gone, 0)) AS peak_held
+  FROM arrived a ASOF LEFT JOIN older o ON a.delay_minutes = o.delay_minutes AND a.passed >= o.ts GROUP BY a.delay_minutes
+),
+judged_pairs AS (
+  SELECT c.delay_minutes, c.late OR d.late AS lost FROM pairs0
+  JOIN judged c ON c.side = 'c' AND c."partition" = c_partition AND c."offset" = c_offset
+  JOIN judged d ON d.side = 'd' AND d."partition" = d_partition AND d."offset" = d_offset AND d.delay_minutes = c.delay_minutes
+)
+SELECT delay_minutes,
+  (SELECT count(*) FROM judged j WHERE j.delay_minutes = delays.delay_minutes AND side = 'c' AND late) AS late_c,
+  (SELECT count(*) FROM judged j WHERE j.delay_minutes = delays.delay_minutes AND side = 'd' AND late) AS late_d,
+  (SELECT count(*) FROM judged_pairs p WHERE p.delay_minutes = delays.delay_minutes AND NOT lost) AS pairs_kept,
+  (SELECT count(*) FROM judged_pairs p WHERE p.delay_minutes = delays.delay_minutes AND lost) AS pairs_lost,
+  coalesce(peak_held, 0) AS peak_held
+FROM delays LEFT JOIN held USING (delay_minutes)"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL with the query's columns, for queries whose result SQL states exactly."""
@@ -624,4 +667,5 @@ def reference_queries() -> dict[str, str]:
         "score_strategies_separately": SCORE_STRATEGIES_SEPARATELY,
         "correlate_in_daily_runs": CORRELATE_IN_DAILY_RUNS,
         "pairing_run_report": PAIRING_RUN_REPORT,
+        "watermark_delay_tradeoff": WATERMARK_DELAY_TRADEOFF,
     }
