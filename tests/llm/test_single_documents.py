@@ -57,6 +57,14 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[2] is None and masked[3] == "" and masked[4] == "12 " * 4000 + "<EMAIL>"
 
 
+def test_very_many_matches_in_one_text(spark):
+    # Made-up addresses, each after a text of another length.
+    text = "".join(f"{'é' * (i % 7)} 10.{i % 300}.0.1" for i in range(60_000))
+    found = spark.createDataFrame([(text,)], "text STRING").select(pii.find_spans(F.col("text")).alias("spans")).first().spans
+    valid = [m.span() for m in re.finditer(r"[0-9.]+", text) if int(m[0].split(".")[1]) < 256]
+    assert [(s.start, s.end) for s in found] == valid
+
+
 def test_tokens_of_chunks_equal_those_of_whole_texts(documents, odd_documents, no_documents):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoding, found = bpe._encoding(ranks), {}

@@ -129,8 +129,8 @@ def place(
     )
 
 
-def training_order(placed: DataFrame) -> DataFrame:
-    """One row per use of a document, range-sorted by ``position``; documents not taken drop out."""
+def training_order(placed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per use of a document, range-sorted by ``position``, then ``key``; documents not taken drop out."""
     rows = placed.select(*[c for c in placed.columns if c not in ("positions", "position")],
                          F.explode("positions").alias("position"))
-    return rows.orderBy("position")
+    return rows.orderBy("position", key)

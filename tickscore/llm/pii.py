@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 ACCEPTED = 0.5
 CONTEXT_CHARS = 40
+# Adding a span copies those before it, so spans are gathered for this many matches at a time and then joined.
+SLICE = 200
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -142,8 +144,6 @@ def find_spans(text: Column, detectors: Iterable[Detector] = DETECTORS) -> Colum
     none = F.array().cast(SPANS)
 
     def of(detector: Detector) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
         def add(seen: Column, piece: Column) -> Column:
             begin = seen["at"] + F.length(piece["before"])
             end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
@@ -152,8 +152,22 @@ def find_spans(text: Column, detectors: Iterable[Detector] = DETECTORS) -> Colum
             spans = F.when(score >= ACCEPTED, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
             return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
 
-        found = F.aggregate(_pieces(text, detector), start, add, lambda seen: seen["spans"])
-        return F.when(text.rlike(detector.hint), found).otherwise(none)
+        def add_slice(seen: Column, part: Column) -> Column:
+            moved = F.transform(part["spans"], lambda s: F.struct(
+                s["kind"].alias("kind"), (s["start"] + seen["at"]).alias("start"), (s["end"] + seen["at"]).alias("end"), s["score"].alias("score")))
+            parts = F.concat(seen["parts"], F.array(moved)).cast(f"array<{SPANS}>")
+            return F.struct((seen["at"] + part["at"]).alias("at"), parts.alias("parts"))
+
+        def found(pieces: Column) -> Column:
+            empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+            parts = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(SLICE)),
+                                lambda first: F.aggregate(F.slice(pieces, first, F.lit(SLICE)), empty, add))
+            start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+            return F.aggregate(parts, start, add_slice, lambda seen: F.flatten(seen["parts"]))
+
+        # Passed through a lambda, the pieces are made once and not again for every slice.
+        once = F.transform(F.array(_pieces(text, detector)), found)[0]
+        return F.when(text.rlike(detector.hint), once).otherwise(none)
 
     return F.concat(*[of(d) for d in detectors])
 
