@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tickscore.plans import correlation, events, logs, scoring
-from tickscore.plans.common import read_log_once, scored_readings
+from tickscore.plans import correlation, events, logs, scoring, stats
+from tickscore.plans.common import read_log_once, score_selected, scored_readings
 from tickscore.plans.streams import state_partitions
+from tickscore.sources.logs import read_reading_log
 from tickscore.streaming.jobs import read_log_stream, stream_pairs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -89,3 +90,12 @@ def test_results_ignore_ansi_mode(spark, odd_dir, ansi):
         spark.conf.set("spark.sql.ansi.enabled", before)
     baseline = scoring.route(spark, odd_dir).agg(F.count(F.lit(1)), F.sum(F.hash("value", "topic"))).collect()[0]
     assert tuple(rows) == tuple(baseline)
+
+
+def test_updates_of_latest_scores_skip_read_messages_before_decoding(spark, tiny_dir, capsys):
+    messages = read_reading_log(spark, tiny_dir)
+    ends = messages.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
+    unread = score_selected(stats.unread_messages(messages, ends))
+    plan = _plan(unread, capsys)
+    assert plan.index("Join type: LeftOuter") < plan.index("from_json")  # the plan lists its first steps first
+    assert 0 < unread.count() <= ends.count()

@@ -49,7 +49,11 @@ def scored_readings(
     readings whose payload strategy is requested, and adds ``tier`` and
     ``result``.  Copies are removed on the narrow decoded rows.
     """
-    messages = select_input_topics(read_reading_log(spark, base), strategies)
+    return score_selected(select_input_topics(read_reading_log(spark, base), strategies), strategies)
+
+
+def score_selected(messages: DataFrame, strategies: Iterable[str] | str | None = None) -> DataFrame:
+    """``scored_readings`` of messages already selected."""
     # The strategy filter may run before the copy-removal shuffle; the decoder's
     # generator keeps Catalyst from pushing it into the scan as a second parse.
     return with_score(keep_strategies(one_per_message(decode_readings(messages)), strategies))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscore.functions.times import MINUTE_MS, floor_div, utc_date
+from tickscore.operators.routing import select_input_topics
 from tickscore.operators.windows import trailing_totals
-from tickscore.plans.common import materialize, read_if_exists, scored_readings, sized_broadcast
+from tickscore.plans.common import materialize, read_if_exists, score_selected, scored_readings, sized_broadcast
 from tickscore.session import new_run_folder
+from tickscore.sources.logs import read_reading_log
 
 
 def _scored(spark: SparkSession, base: str) -> DataFrame:
@@ -108,28 +110,33 @@ STATE_SCHEMA = ("key STRING, strategy STRING, ts BIGINT, result INT, src_topic S
                 "src_offset BIGINT, broker_time TIMESTAMP")
 
 
+def unread_messages(messages: DataFrame, ends: DataFrame) -> DataFrame:
+    """Messages at or past the ``end_offset`` of their partition; partitions without one are unread."""
+    reached = messages.join(sized_broadcast(ends), ["topic", "partition"], "left")
+    return reached.where(F.col("offset") >= F.coalesce("end_offset", F.lit(0))).select(*messages.columns)
+
+
 def latest_score_per_key(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Update the current-state table of each key's newest score per strategy, and return it.
 
     ``state`` is the table's folder; without one, a new table is made.  An
-    update reads only the messages past the offsets the table has seen.  It
+    update decodes only the messages past the offsets the table has seen.  It
     writes the table's next version and then its new offsets, which make the
     version current; a failed update leaves the current one in force and is repeated.
     """
     state = state or f"{new_run_folder(spark, 'latest_score_per_key')}/state"
     seen = read_if_exists(spark, f"{state}/offsets", "topic STRING, partition INT, end_offset BIGINT, version INT")
     version = None if seen is None else seen.agg(F.max("version")).first()[0]
-    scored = _scored(spark, base)
+    messages = select_input_topics(read_reading_log(spark, base))
     if version is None:
-        merged, following, ends = latest_scores(scored), 0, None
+        merged, following, ends = latest_scores(score_selected(messages)), 0, None
     else:
         following, ends = version + 1, seen.where(F.col("version") == version).drop("version")
-        fresh = scored.join(sized_broadcast(ends), ["topic", "partition"], "left").where(
-            F.col("offset") >= F.coalesce("end_offset", F.lit(0))).drop("end_offset")
-        merged = merge_latest(spark.read.schema(STATE_SCHEMA).parquet(f"{state}/version={version}"), fresh)
+        messages = unread_messages(messages, ends)
+        merged = merge_latest(spark.read.schema(STATE_SCHEMA).parquet(f"{state}/version={version}"), score_selected(messages))
     updated = materialize(merged, f"{state}/version={following}")
-    # From the same read as the scores, so that messages arriving meanwhile are left to the next update.
-    log = scored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    # From the same list of files as the scores, so that messages arriving meanwhile are left to the next update.
+    log = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     reached = log if ends is None else log.unionByName(ends).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
     reached.write.mode("overwrite").parquet(f"{state}/offsets/version={following}")
     return updated.select(*LATEST_COLUMNS)
