@@ -45,8 +45,11 @@ def start_strategy(
     """
     label = normalize_strategies([strategy])[0]
     decoded = decode_readings(select_input_topics(messages, topics))
-    once = drop_copies(decoded, copies_within, "broker_time") if may_repeat else decoded
     own = F.col("strategy").eqNullSafe(label)
+    # Readings of other strategies are only counted, so their payload need not travel.
+    narrow = decoded.select("topic", "partition", "offset", "broker_time",
+                            *[F.when(own, F.col(c)).alias(c) for c in ("key", "strategy", "value", "ts")])
+    once = (drop_copies(narrow, copies_within, "broker_time") if may_repeat else narrow).drop("broker_time")
 
     def publish(batch: DataFrame, number: int) -> None:
         batch.persist()
