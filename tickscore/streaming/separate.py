@@ -18,12 +18,22 @@ from tickscore.operators.decode import decode_readings
 from tickscore.operators.routing import route_scores, select_input_topics, with_score
 from tickscore.plans.common import read_if_exists
 from tickscore.sources.sinks import topic_records
+from tickscore.streaming.copies import FOLDED
 from tickscore.streaming.jobs import SCORE_HEADERS, Sink, drop_copies, stream_writer
 
 REPORT_SCHEMA = ("src_topic STRING, src_partition INT, next_offset BIGINT, messages_read BIGINT, "
                  "scores_published BIGINT, strategy STRING, batch BIGINT")
 
 
+def _only_payloads_naming(label: str, messages: DataFrame) -> DataFrame:
+    """Messages without the payloads that cannot have ``label`` as their strategy, so that these are not parsed.
+
+    JSON writes a text either as it is, between quotes, or with a backslash in it.
+    """
+    text = F.col("value").cast("string")
+    return messages.withColumn("value", F.when(text.contains(f'"{label}"') | text.contains("\\"), F.col("value")))
+
+
 def start_strategy(
     messages: DataFrame,
     strategy: str,
@@ -44,12 +54,13 @@ def start_strategy(
     With Kafka as the sink, the scores of such a batch may appear twice.
     """
     label = normalize_strategies([strategy])[0]
-    decoded = decode_readings(select_input_topics(messages, topics))
+    decoded = decode_readings(_only_payloads_naming(label, select_input_topics(messages, topics)))
     own = F.col("strategy").eqNullSafe(label)
     # Readings of other strategies are only counted, so their payload need not travel.
-    narrow = decoded.select("topic", "partition", "offset", "broker_time",
-                            *[F.when(own, F.col(c)).alias(c) for c in ("key", "strategy", "value", "ts")])
-    once = (drop_copies(narrow, copies_within, "broker_time") if may_repeat else narrow).drop("broker_time")
+    narrow = decoded.select("topic", "partition", "offset", *(["broker_time"] if copies_within else []),
+                            *[F.when(own, F.col(c)).alias(c) for c in ("key", "strategy", "value", "ts")],
+                            F.when(own, 0).otherwise(1).cast("long").alias(FOLDED))
+    once = drop_copies(narrow, copies_within, "broker_time") if may_repeat else narrow
 
     def publish(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -59,7 +70,7 @@ def start_strategy(
         else:
             scores.write.format("kafka").options(**sink).save()
         read = batch.groupBy(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition")).agg(
-            (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("messages_read"),
+            (F.max("offset") + 1).alias("next_offset"), (F.sum(FOLDED) + F.count_if(own)).alias("messages_read"),
             F.count_if(own).alias("scores_published"))
         read.write.mode("overwrite").parquet(f"{folder}/read/strategy={label}/batch={number}")
         batch.unpersist()
