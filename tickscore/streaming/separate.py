@@ -58,20 +58,21 @@ def start_strategy(
     own = F.col("strategy").eqNullSafe(label)
     # Readings of other strategies are only counted, so their payload need not travel.
     narrow = decoded.select("topic", "partition", "offset", *(["broker_time"] if copies_within else []),
-                            *[F.when(own, F.col(c)).alias(c) for c in ("key", "strategy", "value", "ts")],
+                            *[F.when(own, F.col(c)).alias(c) for c in ("key", "value", "ts")],
                             F.when(own, 0).otherwise(1).cast("long").alias(FOLDED))
     once = drop_copies(narrow, copies_within, "broker_time") if may_repeat else narrow
+    kept = F.col(FOLDED) == 0
 
     def publish(batch: DataFrame, number: int) -> None:
         batch.persist()
-        scores = topic_records(route_scores(with_score(batch.where(own))), SCORE_HEADERS)
+        scores = topic_records(route_scores(with_score(batch.where(kept).withColumn("strategy", F.lit(label)))), SCORE_HEADERS)
         if isinstance(sink, str):
             scores.drop("topic").write.mode("overwrite").parquet(f"{sink}/topic={output_topic(label)}/batch={number}")
         else:
             scores.write.format("kafka").options(**sink).save()
         read = batch.groupBy(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition")).agg(
-            (F.max("offset") + 1).alias("next_offset"), (F.sum(FOLDED) + F.count_if(own)).alias("messages_read"),
-            F.count_if(own).alias("scores_published"))
+            (F.max("offset") + 1).alias("next_offset"), (F.sum(FOLDED) + F.count_if(kept)).alias("messages_read"),
+            F.count_if(kept).alias("scores_published"))
         read.write.mode("overwrite").parquet(f"{folder}/read/strategy={label}/batch={number}")
         batch.unpersist()
 
