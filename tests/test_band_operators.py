@@ -126,6 +126,16 @@ def test_trailing_totals_with_small_blocks(spark):
             assert got[i] == (len(inside), sum(values) if values else None)
 
 
+def test_trailing_totals_count_copies_of_messages_once(spark):
+    messages = [("k", T0, 5), ("k", T0, 5), ("k", T0 + 50_000, None), ("k", T0 + 60_000, 7), (None, T0, 1), ("k", None, 2)]
+    rows = [("t", 0, offset, *message) for offset, message in enumerate(messages)]
+    df = spark.createDataFrame(rows * 2 + rows[:1], "topic STRING, partition INT, offset BIGINT, key STRING, ms BIGINT, v INT")
+    got = {r.offset: (r.window_rows, r.window_sum)
+           for r in trailing_totals(df.repartition(3), ["key"], "ms", "v", 60_000, 60_000, may_repeat=True).collect()}
+    assert got == {0: (2, 10), 1: (2, 10), 2: (3, 10), 3: (4, 17), 4: (1, 1), 5: (1, 2)}
+    assert trailing_totals(df, ["key"], "ms", "v", 60_000, 60_000, may_repeat=True).count() == len(rows)
+
+
 def test_prior_maximum_with_small_blocks(spark):
     rng = random.Random(9)
     rows = [(rng.choice(["a", "b"]), T0 + rng.randint(0, 40) * 7_000, rng.randint(0, 3), i,

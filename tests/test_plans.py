@@ -65,6 +65,11 @@ def test_log_reports_scan_once_and_shuffle_no_payloads(spark, tiny_dir, capsys):
     assert _plan(logs.payload_field_census(spark, tiny_dir), capsys).count("from_json(") == 2
 
 
+def test_rolling_scores_are_shuffled_and_sorted_once(spark, tiny_dir, capsys):
+    plan = _plan(stats.rolling_key_score(spark, tiny_dir), capsys).split("\n\n")[0]  # the tree, without the details
+    assert plan.count("Exchange") == 1 and plan.count("Sort") == 1 and "Aggregate" not in plan
+
+
 def test_stream_join_has_state_cleanup_on_both_sides(spark, tiny_dir, capsys, tmp_path):
     with state_partitions(spark, 4):
         c = read_log_stream(spark, tiny_dir, file_glob="score_messages.parquet").where(F.col("topic") == "C_output")

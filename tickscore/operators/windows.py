rolling_key_score_5min: shuffle each reading once

Symptom: the rolling score shuffled four times as many bytes as it read: 371 MB for 93 MB of compressed readings.
Evidence: the plan had two shuffles. One removed copies of messages and carried columns the result does not need; the next brought the same rows together again for the five-minute window.
Fix: readings are shuffled and sorted for the window only. Copies lie side by side in that order and are dropped as the rows pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1602 s, shuffle 4.03 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.77 GB, longest task 62 -> 71 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 11167 -> 10366 s, shuffle 23.78 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.65 GB, longest task 121 -> 122 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 1626 -> 1378 s, shuffle 4.03 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.77 GB, longest task 64 -> 54 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscore.functions.times import MINUTE_MS, floor_div, time_to_millis
+from tickscore.sources.logs import one_per_message
 
 
 def trailing_totals(
@@ -20,6 +21,7 @@ def trailing_totals(
     value: str,
     window_ms: int,
     block_ms: int,
+    may_repeat: bool = False,
 ) -> DataFrame:
     """Per row, the count of rows with the same ``keys`` and ``ms`` in [ms - window, ms], and the sum of ``value``.
 
@@ -27,25 +29,24 @@ def trailing_totals(
     NULL.  Rows are cut into blocks of ``block_ms`` (at least ``window_ms``);
     a row within ``window_ms`` of the next block's start is copied there as
     context, so each block's windows are complete.  Adds ``window_rows`` and
-    ``window_sum``.
+    ``window_sum``.  With ``may_repeat`` the rows are messages that may have
+    copies; each message is returned and counted once.
     """
     if block_ms < window_ms:
         raise ValueError("block_ms must be at least window_ms")
-    block = floor_div(F.col(ms), block_ms)
-    copies = F.filter(
-        F.array(
-            F.struct(block.alias("_block"), F.lit(False).alias("_context")),
-            F.struct((block + 1).alias("_block"), F.lit(True).alias("_context")),
-        ),
-        lambda c: ~c["_context"] | (F.col(ms) >= c["_block"] * block_ms - window_ms),
-    )
+    own = floor_div(F.col(ms), block_ms)
+    near_next = F.pmod(F.col(ms), F.lit(block_ms)) >= block_ms - window_ms
+    blocks = F.when(near_next, F.array(own, own + 1)).otherwise(F.array(own))
+    blocked = rows.select("*", F.explode(blocks).alias("_block"))
+    if may_repeat:
+        blocked = one_per_message(blocked, [*keys, "_block"], [ms])
     w = Window.partitionBy(*keys, "_block").orderBy(ms).rangeBetween(-window_ms, 0)
-    rolled = rows.select("*", F.inline(copies)).select(
+    rolled = blocked.select(
         "*",
         F.count(F.lit(1)).over(w).alias("window_rows"),
         F.sum(value).over(w).cast("long").alias("window_sum"),
     )
-    return rolled.where(~F.col("_context")).drop("_block", "_context")
+    return rolled.where(F.col("_block").eqNullSafe(own)).drop("_block")
 
 
 def prior_maximum(

@@ -41,22 +41,24 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 
 
 def scored_readings(
-    spark: SparkSession, base: str, strategies: Iterable[str] | str | None = None
+    spark: SparkSession, base: str, strategies: Iterable[str] | str | None = None, once: bool = True
 ) -> DataFrame:
     """Readings a scoring run selects and scores, one per message.
 
     Reads only the ``<L>_input`` topics of the requested labels, keeps
     readings whose payload strategy is requested, and adds ``tier`` and
-    ``result``.  Copies are removed on the narrow decoded rows.
+    ``result``.  Copies are removed on the narrow decoded rows; with ``once=False``
+    they stay, for a job that removes them at a later shuffle.
     """
-    return score_selected(select_input_topics(read_reading_log(spark, base), strategies), strategies)
+    return score_selected(select_input_topics(read_reading_log(spark, base), strategies), strategies, once)
 
 
-def score_selected(messages: DataFrame, strategies: Iterable[str] | str | None = None) -> DataFrame:
+def score_selected(messages: DataFrame, strategies: Iterable[str] | str | None = None, once: bool = True) -> DataFrame:
     """``scored_readings`` of messages already selected."""
     # The strategy filter may run before the copy-removal shuffle; the decoder's
     # generator keeps Catalyst from pushing it into the scan as a second parse.
-    return with_score(keep_strategies(one_per_message(decode_readings(messages)), strategies))
+    decoded = decode_readings(messages)
+    return with_score(keep_strategies(one_per_message(decoded) if once else decoded, strategies))
 
 
 def c_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -18,8 +18,8 @@ from tickscore.session import new_run_folder
 from tickscore.sources.logs import read_reading_log
 
 
-def _scored(spark: SparkSession, base: str) -> DataFrame:
-    return scored_readings(spark, base)
+def _scored(spark: SparkSession, base: str, once: bool = True) -> DataFrame:
+    return scored_readings(spark, base, once=once)
 
 
 def score_summary_by_strategy(spark: SparkSession, base: str) -> DataFrame:
@@ -156,12 +156,13 @@ def rolling_key_score(
 
     Computed per (key, strategy, 15-minute event-time block) with the previous block's
     tail as context (``operators.windows.trailing_totals``), so a hot key is
-    spread over its blocks instead of landing in one task.
+    spread over its blocks instead of landing in one task.  Copies are removed
+    there too, so the readings are shuffled once.
     """
-    scored = _scored(spark, base).where(F.col("key").isNotNull() & F.col("ts").isNotNull()).select(
+    scored = _scored(spark, base, once=False).where(F.col("key").isNotNull() & F.col("ts").isNotNull()).select(
         "topic", "partition", "offset", "key", "strategy", "ts", "result"
     )
-    rolled = trailing_totals(scored, ["key", "strategy"], "ts", "result", window_ms, block_ms)
+    rolled = trailing_totals(scored, ["key", "strategy"], "ts", "result", window_ms, block_ms, may_repeat=True)
     return rolled.select(
         F.col("topic").alias("src_topic"),
         F.col("partition").alias("src_partition"),

@@ -10,7 +10,9 @@ replayed file segment, and count once everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 COORDINATES = ("topic", "partition", "offset")
@@ -69,7 +71,7 @@ def read_all_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_reading_log(spark, base).unionByName(read_score_log(spark, base))
 
 
-def one_per_message(df: DataFrame) -> DataFrame:
+def one_per_message(df: DataFrame, partition_by: Iterable[str] = (), order_by: Iterable[str] = ()) -> DataFrame:
     """Keep one row per coordinates.
 
     Rows sharing coordinates are identical copies, and every column a job
@@ -80,11 +82,19 @@ def one_per_message(df: DataFrame) -> DataFrame:
     Call this after projecting to the columns a job needs: the shuffle then
     carries narrow decoded rows, not raw payloads.  The coordinates are in
     every row, so rows spread evenly and there is no hot key.
+
+    If a window over the result comes next, name the columns it partitions and
+    orders by.  The rows are then shuffled and sorted for that window only, and
+    copies, which the sort puts side by side, are dropped as the rows pass.
     """
     missing = [c for c in COORDINATES if c not in df.columns]
     if missing:
         raise ValueError(f"message coordinates missing: {missing}")
-    return df.distinct()
+    first = [*partition_by, *order_by]
+    if not first:
+        return df.distinct()
+    copies = Window.partitionBy(*first, *[c for c in df.columns if c not in first]).orderBy("offset")
+    return df.repartition(*partition_by).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def first_of_resends(messages: DataFrame) -> DataFrame:
