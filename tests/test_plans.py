@@ -65,6 +65,15 @@ def test_log_reports_scan_once_and_shuffle_no_payloads(spark, tiny_dir, capsys):
     assert _plan(logs.payload_field_census(spark, tiny_dir), capsys).count("from_json(") == 2
 
 
+def test_field_census_names_types_once_and_holds_no_messages_before_the_shuffle(spark, tiny_dir, capsys):
+    plan = _plan(logs.payload_field_census(spark, tiny_dir), capsys)
+    assert plan.count("THEN boolean") == 1
+    # The tree lists the last step first: below the first shuffle there is no aggregate and no sort.
+    tree = plan.split("\n\n")[0]
+    before_shuffle = tree.split("Exchange")[-1]
+    assert tree.count("Exchange") == 2 and "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
 def test_rolling_scores_are_shuffled_and_sorted_once(spark, tiny_dir, capsys):
     plan = _plan(stats.rolling_key_score(spark, tiny_dir), capsys).split("\n\n")[0]  # the tree, without the details
     assert plan.count("Exchange") == 1 and plan.count("Sort") == 1 and "Aggregate" not in plan

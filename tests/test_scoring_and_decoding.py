@@ -165,3 +165,16 @@ def test_payload_field_types(spark):
         (1, "i", "integer"), (2, None, "invalid"), (3, None, "invalid"), (4, None, "invalid"),
         (5, None, "invalid"), (6, None, "invalid"),
     ])
+
+
+def test_payload_fields_keep_any_name_and_count_copies_once(spark):
+    from tickscore.operators.quality import payload_fields
+
+    # Payloads made up for the test.
+    payloads = ['{"a:b":1,"":"x",":":null,"invalid":true,"名\\n":1.5}', "{}", "", "[1]", None]
+    msgs = _messages(spark, [("A_input", None, p) for p in payloads])
+    got = sorted(((r.offset, r.field, r.json_type) for r in payload_fields(msgs.unionByName(msgs)).collect()), key=str)
+    assert got == sorted([
+        (0, "a:b", "integer"), (0, "", "string"), (0, ":", "null"), (0, "invalid", "boolean"), (0, "名\n", "fraction"),
+        (2, None, "invalid"), (3, None, "invalid"), (4, None, "invalid"),
+    ], key=str)

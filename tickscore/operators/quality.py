payload_field_census: hold less of each message while removing copies

Symptom: the census spills to disk on large logs, because its tasks hold every message in memory to find copies.
Evidence: over 5.2 million messages, a task held up to 134 MB before the shuffle and again after it. Each message was a list of nested structs in a hash table. The plan also worked out the list of field types twice, once to filter out empty lists.
Fix: a field is one short text until copies are gone, and copies are dropped in the order of one sort after the shuffle. Before the shuffle nothing is gathered any more, and the types are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 1488 s, shuffle 0.72 -> 0.64 GB, spill 0.43 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 92 -> 80 s, peak JVM execution memory of a task 919 -> 738 MB; at 6 GB of input CPU 7639 -> 7056 s, shuffle 4.26 -> 3.78 GB, spill 2.76 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 104 -> 80 s, peak JVM execution memory of a task 1309 -> 806 MB; with hot keys, at 1 GB of input CPU 1320 -> 1539 s, shuffle 0.72 -> 0.64 GB, spill 0.43 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 79 -> 80 s, peak JVM execution memory of a task 940 -> 738 MB.

@@ -110,7 +110,8 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """One row per message and top-level payload field: ``topic, partition, offset, field, json_type``.
 
     A value that is not one JSON object gives one row with field NULL and type
-    'invalid'.  Copies of a message count once; they are removed while it is still one row.  The object is parsed as a map of variants, which gives each
+    'invalid'.  Copies of a message count once; they are removed while it is still one row, in the order of
+    a sort, so that no task gathers its messages before the shuffle.  The object is parsed as a map of variants, which gives each
     value's kind.  A variant stores 1.0 like 1 and very large integers like
     decimals, so only payloads holding such a number are parsed a second
     time, as a map of strings, to read the number's text.
@@ -126,15 +127,16 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     needs_text = F.exists(F.col("_kinds"), lambda k: _is_non_integer_kind(k["kind"]))
     numbers = F.when(needs_text, F.map_entries(F.from_json(F.col("_text"), "map<string,string>")))
     with_numbers = with_kinds.select(*coordinates, F.inline(F.array(F.struct("_kinds", numbers.alias("_numbers")))))
+    # Until copies are gone, a field is one text, 'type:name', which takes less memory than a struct of two.
     fields = F.when(
         F.col("_kinds").isNotNull(),
         F.transform(
             F.col("_kinds"),
-            lambda k, i: F.struct(
-                k["field"].alias("field"),
-                _json_type(k["kind"], F.get(F.col("_numbers"), i)["value"]).alias("json_type"),
-            ),
+            lambda k, i: F.concat(_json_type(k["kind"], F.get(F.col("_numbers"), i)["value"]), F.lit(":"), k["field"]),
         ),
-    ).otherwise(F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("json_type"))))
-    once = one_per_message(with_numbers.select(*coordinates, fields.alias("fields")))
-    return once.select(*coordinates, F.inline("fields"))
+    )
+    once = one_per_message(with_numbers.select(*coordinates, fields.alias("_fields")), coordinates)
+    each = once.select(*coordinates, F.explode(F.coalesce("_fields", F.array(F.lit("invalid")))).alias("_field"))
+    json_type = F.substring_index("_field", ":", 1)
+    name = F.when(F.col("_field") != "invalid", F.substr("_field", F.length(json_type) + 2))
+    return each.select(*coordinates, name.alias("field"), json_type.alias("json_type"))

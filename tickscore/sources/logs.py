@@ -86,6 +86,8 @@ def one_per_message(df: DataFrame, partition_by: Iterable[str] = (), order_by: I
     If a window over the result comes next, name the columns it partitions and
     orders by.  The rows are then shuffled and sorted for that window only, and
     copies, which the sort puts side by side, are dropped as the rows pass.
+    Naming the coordinates alone saves memory where rows are wide: the aggregate
+    would hold them in a hash table both before and after the shuffle.
     """
     missing = [c for c in COORDINATES if c not in df.columns]
     if missing:
